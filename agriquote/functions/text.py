@@ -56,7 +56,7 @@ def parse_iso_date(c: str | Column) -> Column:
     c = col_of(c).cast("string")
     head = F.substring(c, 1, 10)
     return F.when(c.rlike(ISO_DATE_PREFIX),
-                  F.try_to_date(head, F.lit("yyyy-MM-dd")))
+                  F.try_to_date(head, "yyyy-MM-dd"))
 
 
 def parse_plain_number(c: str | Column) -> Column:

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from agriquote.functions.joins import row_bound
+from agriquote.operators import analytics, distribution, outliers, selection, trends, warehouse
 from agriquote.operators import panel as P
-from agriquote.operators import trends
 from agriquote.plans.common import AS_OF, panel_of
+from agriquote.tables import read_table
 
 
 def run_price_panel(spark: SparkSession, root: str) -> DataFrame:
@@ -48,10 +51,125 @@ def run_default_selection(spark: SparkSession, root: str) -> DataFrame:
 def run_select_panel(spark: SparkSession, root: str) -> DataFrame:
     """Soybeans plus every commodity whose name starts with 'co', first half
     of 2024 - the dashboard's drill-down filter."""
-    from pyspark.sql import functions as F
-    from agriquote.tables import read_table
     panel = panel_of(spark, root)[0]
     dim = read_table(spark, root, "commodity_dim")
     names = dim.where((F.col("commodity") == "soybeans")
                       | F.col("commodity").startswith("co")).select("commodity")
     return P.select_panel(panel, names, "2024-01-01", "2024-06-30")
+
+
+# --- outliers and distributions -------------------------------------------
+
+def run_attach_group_stats(spark: SparkSession, root: str) -> DataFrame:
+    panel, bound = panel_of(spark, root)
+    return outliers.attach_group_stats(panel, bound)
+
+
+def run_anomaly_report(spark: SparkSession, root: str) -> DataFrame:
+    facts = read_table(spark, root, "price_facts")
+    dim = read_table(spark, root, "commodity_dim")
+    return outliers.anomaly_report(facts, dim, 3.0, row_bound(dim))
+
+
+def run_selection_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    panel, bound = panel_of(spark, root)
+    return outliers.selection_anomalies(panel, 3.0, bound)
+
+
+def run_iqr_outliers(spark: SparkSession, root: str) -> DataFrame:
+    panel, bound = panel_of(spark, root)
+    return outliers.iqr_outliers(panel, 1.5, bound)
+
+
+def run_outlier_counts(spark: SparkSession, root: str) -> DataFrame:
+    panel, bound = panel_of(spark, root)
+    return outliers.outlier_counts(panel, 1.5, bound)
+
+
+def run_box_summary(spark: SparkSession, root: str) -> DataFrame:
+    panel, bound = panel_of(spark, root)
+    return outliers.box_summary(panel, 1.5, bound)
+
+
+def run_describe_prices(spark: SparkSession, root: str) -> DataFrame:
+    return distribution.describe_prices(panel_of(spark, root)[0])
+
+
+def run_price_histogram(spark: SparkSession, root: str) -> DataFrame:
+    panel, bound = panel_of(spark, root)
+    return distribution.price_histogram(panel, 30, bound)
+
+
+def run_minmax_normalize(spark: SparkSession, root: str) -> DataFrame:
+    panel, bound = panel_of(spark, root)
+    return distribution.minmax_normalize(panel, bound)
+
+
+def run_approx_describe_prices(spark: SparkSession, root: str) -> DataFrame:
+    return distribution.approx_describe_prices(panel_of(spark, root)[0])
+
+
+def run_approx_active_series(spark: SparkSession, root: str) -> DataFrame:
+    return distribution.approx_active_series(panel_of(spark, root)[0])
+
+
+def run_price_regimes(spark: SparkSession, root: str) -> DataFrame:
+    return distribution.price_regimes(panel_of(spark, root)[0])
+
+
+# --- selection figures (the selection is the whole panel) ------------------
+
+def run_selection_kpis(spark: SparkSession, root: str) -> DataFrame:
+    return selection.selection_kpis(panel_of(spark, root)[0])
+
+
+def run_moving_average(spark: SparkSession, root: str) -> DataFrame:
+    return selection.moving_average(panel_of(spark, root)[0], 30)
+
+
+def run_latest_price(spark: SparkSession, root: str) -> DataFrame:
+    return selection.latest_price(panel_of(spark, root)[0])
+
+
+def run_nth_latest_price(spark: SparkSession, root: str) -> DataFrame:
+    return selection.nth_latest_price(panel_of(spark, root)[0], 30)
+
+
+def run_basket_change(spark: SparkSession, root: str) -> DataFrame:
+    return selection.basket_change(panel_of(spark, root)[0], 30)
+
+
+def run_top_volume(spark: SparkSession, root: str) -> DataFrame:
+    return selection.top_volume(panel_of(spark, root)[0], 5)
+
+
+def run_average_price_ranking(spark: SparkSession, root: str) -> DataFrame:
+    return selection.average_price_ranking(panel_of(spark, root)[0])
+
+
+def run_price_series(spark: SparkSession, root: str) -> DataFrame:
+    return selection.price_series(panel_of(spark, root)[0])
+
+
+# --- trends, co-movement, forecasts ----------------------------------------
+
+def run_price_trend_slope(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.price_trend_slope(panel_of(spark, root)[0], AS_OF)
+
+
+def run_period_change_ranking(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.period_change_ranking(panel_of(spark, root)[0])
+
+
+def run_commodity_correlation(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.commodity_correlation(panel_of(spark, root)[0])
+
+
+def run_price_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.price_forecast(panel_of(spark, root)[0])
+
+
+def run_integrity_violations(spark: SparkSession, root: str) -> DataFrame:
+    return warehouse.integrity_violations(read_table(spark, root, "price_facts"),
+                                          read_table(spark, root, "commodity_dim"),
+                                          read_table(spark, root, "region_dim"))
