@@ -97,26 +97,45 @@ def _append(df: DataFrame, root: str, name: str) -> None:
     df.write.mode("append").parquet(table_path(root, name))
 
 
-def load_dimensions(spark: SparkSession, clean: DataFrame, root: str, report: LoadReport) -> None:
-    """Append unseen commodities, then unseen regions, after checking them."""
+def append_new_commodities(spark: SparkSession, clean: DataFrame, root: str) -> int:
+    """Append the cleaned names the commodity dimension lacks; existing rows
+    never change. Returns the number of rows appended (0 on a rerun)."""
     cdim = read_table(spark, root, "commodity_dim")
+    add = warehouse.new_commodities(clean, cdim)
+    empty_facts = spark.createDataFrame([], read_table(spark, root, "price_facts").schema)
+    empty_regions = spark.createDataFrame([], read_table(spark, root, "region_dim").schema)
+    warehouse.assert_no_violations(
+        warehouse.integrity_violations(empty_facts, cdim.unionByName(add), empty_regions))
+    staging = new_work_dir(spark, "staged-commodities")
+    add.write.parquet(staging)
+    staged = spark.read.parquet(staging)
+    n = staged.count()
+    if n:
+        _append(staged, root, "commodity_dim")
+    return n
+
+
+def append_new_regions(spark: SparkSession, clean: DataFrame, root: str) -> int:
+    """Append the cleaned region names the region dimension lacks."""
     rdim = read_table(spark, root, "region_dim")
-    add_c = warehouse.new_commodities(clean, cdim)
-    add_r = warehouse.new_regions(clean, rdim)
-    check = warehouse.integrity_violations(
-        spark.createDataFrame([], read_table(spark, root, "price_facts").schema),
-        cdim.unionByName(add_c), rdim.unionByName(add_r))
-    warehouse.assert_no_violations(check)
-    add_c = add_c.cache()
-    report.commodities_added = add_c.count()
-    if report.commodities_added:
-        _append(add_c, root, "commodity_dim")
-    add_c.unpersist()
-    add_r = add_r.cache()
-    report.regions_added = add_r.count()
-    if report.regions_added:
-        _append(add_r, root, "region_dim")
-    add_r.unpersist()
+    add = warehouse.new_regions(clean, rdim)
+    empty_facts = spark.createDataFrame([], read_table(spark, root, "price_facts").schema)
+    empty_dim = spark.createDataFrame([], read_table(spark, root, "commodity_dim").schema)
+    warehouse.assert_no_violations(
+        warehouse.integrity_violations(empty_facts, empty_dim, rdim.unionByName(add)))
+    staging = new_work_dir(spark, "staged-regions")
+    add.write.parquet(staging)
+    staged = spark.read.parquet(staging)
+    n = staged.count()
+    if n:
+        _append(staged, root, "region_dim")
+    return n
+
+
+def load_dimensions(spark: SparkSession, clean: DataFrame, root: str, report: LoadReport) -> None:
+    """Append unseen commodities, then unseen regions."""
+    report.commodities_added = append_new_commodities(spark, clean, root)
+    report.regions_added = append_new_regions(spark, clean, root)
 
 
 def plan_new_facts(spark: SparkSession, clean: DataFrame, root: str) -> DataFrame:
