@@ -26,6 +26,14 @@ ISO_DATE_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
 # Outer Unicode white space (spaces, tabs, newlines, no-break spaces).
 OUTER_SPACE = r"(?U)^\s+|\s+$"
 
+# The Unicode White_Space characters: tab to carriage return, space, next
+# line, no-break space, ogham space mark, en quad to hair space, line and
+# paragraph separators, narrow no-break space, medium mathematical space
+# and ideographic space.
+UNICODE_SPACES = ("\t\n\x0b\x0c\r \x85\xa0\u1680"
+                  + "".join(chr(c) for c in range(0x2000, 0x200B))
+                  + "\u2028\u2029\u202f\u205f\u3000")
+
 BOM = "\ufeff"
 
 
@@ -48,7 +56,7 @@ def normalize_name(c: str | Column) -> Column:
 
     An all-space name becomes the empty string, null stays null.
     """
-    return F.lower(F.regexp_replace(col_of(c), OUTER_SPACE, ""))
+    return F.lower(F.btrim(col_of(c), F.lit(UNICODE_SPACES)))
 
 
 def parse_iso_date(c: str | Column) -> Column:
@@ -63,8 +71,8 @@ def parse_plain_number(c: str | Column) -> Column:
     """A double for plain decimal text, else null; infinities become null.
 
     Numeric input (as unit tests pass) is accepted as it is, except NaN and
-    infinities.
+    infinities; ``abs(value) < inf`` is false for both and null for null.
     """
     c = col_of(c).cast("string")
     value = F.when(c.rlike(PLAIN_NUMBER), c.cast("double"))
-    return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
+    return F.when(F.abs(value) < F.lit(float("inf")), value)

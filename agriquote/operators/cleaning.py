@@ -77,18 +77,32 @@ def drop_incomplete(df: DataFrame) -> DataFrame:
 
 
 def dedup_keep_first(df: DataFrame, key: tuple[str, ...] = ("commodity", "price_date"),
-                     order: tuple[str, ...] = tuple(LANDING_ORDER)) -> DataFrame:
+                     order: tuple[str, ...] = tuple(LANDING_ORDER),
+                     keep: F.Column | None = None) -> DataFrame:
     """The first row per key in landing order.
 
     Expressed as ``min(struct(order..., rest...))`` per key, so Spark
     combines map-side before the shuffle: each snapshot repeats most of the
     history, and only one candidate per key and task crosses the network.
     Identical repeated lines compare equal and collapse to one row.
+
+    With ``keep``, only rows meeting it compete and keys without such a row
+    vanish; the condition is evaluated inside the aggregate, once per row,
+    instead of in a filter that would parse every value a second time.
     """
     rest = [c for c in df.columns if c not in key and c not in order]
-    first = F.min(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])).alias("_first")
-    return (df.groupBy(*key).agg(first)
-              .select(*key, *[F.col("_first." + c).alias(c) for c in [*order, *rest]]))
+    row = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])
+    first = F.min(row if keep is None else F.when(keep, row)).alias("_first")
+    out = df.groupBy(*key).agg(first)
+    if keep is not None:
+        out = out.where(F.col("_first").isNotNull())
+    return out.select(*key, *[F.col("_first." + c).alias(c) for c in [*order, *rest]])
+
+
+def first_complete(parsed: DataFrame) -> DataFrame:
+    """Drop incomplete rows and keep the first per (commodity, day), in one
+    aggregate."""
+    return dedup_keep_first(parsed, keep=~incomplete(parsed))
 
 
 def flag_anomalies(df: DataFrame, k: float = 3.0, group: str = "commodity") -> DataFrame:
@@ -111,7 +125,7 @@ def flag_anomalies(df: DataFrame, k: float = 3.0, group: str = "commodity") -> D
 
 def clean_quotes(raw: DataFrame, region: str = DEFAULT_REGION, k: float = 3.0) -> DataFrame:
     """All cleaning steps; keeps the landing columns of the kept row."""
-    return flag_anomalies(dedup_keep_first(drop_incomplete(parse_quotes(raw, region))), k)
+    return flag_anomalies(first_complete(parse_quotes(raw, region)), k)
 
 
 def clean_prices(raw: DataFrame, region: str = DEFAULT_REGION, k: float = 3.0) -> DataFrame:

@@ -101,14 +101,10 @@ def append_new_commodities(spark: SparkSession, clean: DataFrame, root: str) ->
     """Append the cleaned names the commodity dimension lacks; existing rows
     never change. Returns the number of rows appended (0 on a rerun)."""
     cdim = read_table(spark, root, "commodity_dim")
-    add = warehouse.new_commodities(clean, cdim)
-    empty_facts = spark.createDataFrame([], read_table(spark, root, "price_facts").schema)
-    empty_regions = spark.createDataFrame([], read_table(spark, root, "region_dim").schema)
-    warehouse.assert_no_violations(
-        warehouse.integrity_violations(empty_facts, cdim.unionByName(add), empty_regions))
     staging = new_work_dir(spark, "staged-commodities")
-    add.write.parquet(staging)
+    warehouse.new_commodities(clean, cdim).write.parquet(staging)
     staged = spark.read.parquet(staging)
+    warehouse.assert_no_violations(warehouse.new_commodity_violations(staged))
     n = staged.count()
     if n:
         _append(staged, root, "commodity_dim")
@@ -118,14 +114,10 @@ def append_new_commodities(spark: SparkSession, clean: DataFrame, root: str) ->
 def append_new_regions(spark: SparkSession, clean: DataFrame, root: str) -> int:
     """Append the cleaned region names the region dimension lacks."""
     rdim = read_table(spark, root, "region_dim")
-    add = warehouse.new_regions(clean, rdim)
-    empty_facts = spark.createDataFrame([], read_table(spark, root, "price_facts").schema)
-    empty_dim = spark.createDataFrame([], read_table(spark, root, "commodity_dim").schema)
-    warehouse.assert_no_violations(
-        warehouse.integrity_violations(empty_facts, empty_dim, rdim.unionByName(add)))
     staging = new_work_dir(spark, "staged-regions")
-    add.write.parquet(staging)
+    warehouse.new_regions(clean, rdim).write.parquet(staging)
     staged = spark.read.parquet(staging)
+    warehouse.assert_no_violations(warehouse.new_region_violations(staged))
     n = staged.count()
     if n:
         _append(staged, root, "region_dim")
@@ -156,10 +148,8 @@ def load_facts(spark: SparkSession, clean: DataFrame, root: str, report: LoadRep
     staging = new_work_dir(spark, "staged-facts")
     fresh.write.parquet(staging)
     staged = spark.read.parquet(staging)
-    check = warehouse.integrity_violations(
-        staged.select(*facts.columns),
-        read_table(spark, root, "commodity_dim"), read_table(spark, root, "region_dim"))
-    warehouse.assert_no_violations(check)
+    warehouse.assert_no_violations(warehouse.new_fact_violations(
+        staged, read_table(spark, root, "commodity_dim"), read_table(spark, root, "region_dim")))
     report.facts_attempted = clean.count()
     report.facts_inserted = staged.count()
     if report.facts_inserted:
