@@ -37,13 +37,14 @@ def positions(df: DataFrame, group: list[str], order: list[str],
     for j in range(len(order)):
         level_keys = group + order[:j + 1]
         parent = group + order[:j]
-        level = counts.groupBy(*level_keys).agg(F.sum("_n").alias("_m"))
         w = (Window.partitionBy(*parent) if parent else Window.partitionBy()).orderBy(order[j])
-        level = level.select(
-            *level_keys,
-            F.coalesce(F.sum("_m").over(w.rowsBetween(Window.unboundedPreceding, -1)),
-                       F.lit(0)).alias(f"_b{j}"))
-        offsets = offsets.join(level, level_keys, "inner")
+        before = w.rowsBetween(Window.unboundedPreceding, -1)
+        if j == len(order) - 1:
+            offsets = offsets.withColumn(f"_b{j}", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+        else:
+            level = (counts.groupBy(*level_keys).agg(F.sum("_n").alias("_m"))
+                           .select(*level_keys, F.coalesce(F.sum("_m").over(before), F.lit(0)).alias(f"_b{j}")))
+            offsets = offsets.join(level, level_keys, "inner")
         parts.append(F.col(f"_b{j}"))
     select = [*keys, sum(parts[1:], parts[0]).alias("_before")]
     if with_size:

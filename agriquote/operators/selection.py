@@ -40,20 +40,19 @@ def moving_average(selection: DataFrame, n: int = 30,
         raise ValueError("block_rows must be at least n")
     numbered = positions(selection, ["commodity"], ["price_date"], ["price_id"])
     k = F.col("_pos") - 1
-    own = numbered.withColumn("_block", F.floor(k / block_rows)).withColumn("_halo", F.lit(False))
-    halo = (numbered.where(k % block_rows >= block_rows - (n - 1))
-                    .withColumn("_block", F.floor(k / block_rows) + 1)
-                    .withColumn("_halo", F.lit(True)))
+    in_halo_zone = k % block_rows >= block_rows - (n - 1)
+    copies = F.explode(F.when(in_halo_zone, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0))))
+    rows = (numbered.withColumn("_copy", copies)
+                    .withColumn("_block", F.floor(k / block_rows) + F.col("_copy")))
     frame = (Window.partitionBy("commodity", "_block").orderBy("_pos")
                    .rowsBetween(-(n - 1), 0))
     c = cents(F.col("price"))
-    return (own.unionByName(halo)
-               .withColumn("_cnt", F.count(c).over(frame))
-               .withColumn("_sum", F.sum(c).over(frame))
-               .where(~F.col("_halo"))
-               .select("price_id", "commodity", "price_date", "price",
-                       F.when(F.col("_cnt") == n, F.col("_sum").cast("double") / F.lit(n * 100.0))
-                        .alias("ma")))
+    return (rows.withColumn("_cnt", F.count(c).over(frame))
+                .withColumn("_sum", F.sum(c).over(frame))
+                .where(F.col("_copy") == 0)
+                .select("price_id", "commodity", "price_date", "price",
+                        F.when(F.col("_cnt") == n, F.col("_sum").cast("double") / F.lit(n * 100.0))
+                         .alias("ma")))
 
 
 def latest_price(selection: DataFrame) -> DataFrame:
