@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from agriquote.functions.partitioning import spread_small_input
 from agriquote.operators import cleaning, warehouse
 from agriquote.operators.panel import distinct_members
 from agriquote.plans import etl
@@ -13,7 +14,10 @@ from agriquote.tables import read_table
 
 
 def raw_of(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "raw_quotes")
+    """The landed raw lines of a folder, spread over the cores if they
+    arrive in too few splits (parsing is the costly part of every job
+    here)."""
+    return spread_small_input(read_table(spark, root, "raw_quotes"))
 
 
 def run_normalize_names(spark: SparkSession, root: str) -> DataFrame:
