@@ -32,6 +32,18 @@ def run_top_traded_last_year(spark: SparkSession, root: str) -> DataFrame:
     return trends.top_traded_last_year(panel_of(spark, root)[0], AS_OF, 5)
 
 
+def run_price_seasonality(spark: SparkSession, root: str) -> DataFrame:
+    return trends.price_seasonality(panel_of(spark, root)[0])
+
+
+def run_volume_weighted_monthly_price(spark: SparkSession, root: str) -> DataFrame:
+    return trends.volume_weighted_monthly_price(panel_of(spark, root)[0])
+
+
+def run_monthly_ohlc(spark: SparkSession, root: str) -> DataFrame:
+    return trends.monthly_ohlc(panel_of(spark, root)[0])
+
+
 def run_monthly_volatility_ranking(spark: SparkSession, root: str) -> DataFrame:
     return trends.monthly_volatility_ranking(trends.monthly_change(panel_of(spark, root)[0]))
 
