@@ -10,14 +10,24 @@ position is built from counts instead:
 3. number rows within each (group, day) by the tie-breaker.
 
 The result is the exact 1-based position ``_pos`` and the group size
-``_size``.
+``_size``. Callers add a coarse bucket of the tie-breaker (such as a range
+of ids) as the last ordering key, so even a single (series, day) holding a
+large share of the rows is numbered by many tasks.
 """
 
+
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+ID_BUCKET_ROWS = 1 << 16
+
+
+def id_bucket(col: str) -> F.Column:
+    """A range bucket of a numeric id that preserves the id order."""
+    return F.floor(F.col(col) / F.lit(ID_BUCKET_ROWS))
+
 
 def positions(df: DataFrame, group: list[str], order: list[str],
               tiebreak: list[str], with_size: bool = False) -> DataFrame:
@@ -52,6 +62,14 @@ def positions(df: DataFrame, group: list[str], order: list[str],
         select.append(F.sum("_n").over(size_w).alias("_size"))
     offsets = offsets.select(*select)
     within = Window.partitionBy(*keys).orderBy(*tiebreak)
-    return (df.join(offsets, keys, "inner")
+    return (_join_null_safe(df, offsets, keys)
               .withColumn("_pos", F.col("_before") + F.row_number().over(within))
               .drop("_before"))
+
+
+def _join_null_safe(df: DataFrame, offsets: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join on ``keys`` where null equals null, keeping df's columns."""
+    renamed = offsets.select(*[F.col(k).alias(f"_k_{k}") for k in keys],
+                             *[c for c in offsets.columns if c not in keys])
+    cond = [df[k].eqNullSafe(renamed[f"_k_{k}"]) for k in keys]
+    return df.join(renamed, cond, "inner").drop(*[f"_k_{k}" for k in keys])

@@ -141,20 +141,32 @@ def clean_prices(raw: DataFrame, region: str = DEFAULT_REGION, k: float = 3.0) -
 def quarantine_reasons(parsed: DataFrame) -> DataFrame:
     """Every parsed row the cleaning drops, with the first reason that applies.
 
-    Rows are numbered within their (commodity, day) key in landing order; a
-    key group holds at most one row per snapshot line, so the window stays
-    small. All copies of the kept line but one count as duplicates.
+    The kept line per (commodity, day) comes from one map-side combined
+    aggregate; rows are matched to it by a join (adaptive execution splits
+    a key that holds many copies), rows of other lines are duplicates, and
+    the repeats of the kept line are counted and re-emitted, so no key's
+    rows are ever sorted in one task.
     """
+    key = ["commodity", "price_date"]
     reason = (F.when(F.col("price_date").isNull(), "missing_date")
                .when(F.col("price").isNull(), "missing_price")
                .when(F.col("commodity").isNull(), "missing_commodity"))
     rejected = parsed.where(incomplete(parsed)).withColumn("reason", reason)
-    rank = F.row_number().over(Window.partitionBy("commodity", "price_date")
-                               .orderBy(*LANDING_ORDER))
-    duplicates = (drop_incomplete(parsed).withColumn("_rank", rank)
-                  .where(F.col("_rank") > 1).drop("_rank")
-                  .withColumn("reason", F.lit("duplicate")))
-    return rejected.unionByName(duplicates)
+    valid = drop_incomplete(parsed)
+    kept = valid.groupBy(*key).agg(F.min(F.struct(*LANDING_ORDER)).alias("_k"))
+    tagged = valid.join(kept, key, "inner")
+    is_kept = (F.col("file_path") == F.col("_k.file_path")) & (F.col("line_no") == F.col("_k.line_no"))
+    others = tagged.where(~is_kept).drop("_k").withColumn("reason", F.lit("duplicate"))
+    cols = [c for c in valid.columns]
+    repeats = (tagged.where(is_kept).groupBy(*key)
+                     .agg(F.count(F.lit(1)).alias("_n"),
+                          F.min(F.struct(*[c for c in cols if c not in key])).alias("_row"))
+                     .where(F.col("_n") > 1)
+                     .select(*key, "_row.*", F.explode(F.array_repeat(F.lit(1), (F.col("_n") - 1).cast("int")))
+                             .alias("_copy"))
+                     .drop("_copy")
+                     .withColumn("reason", F.lit("duplicate")))
+    return rejected.unionByName(others).unionByName(repeats.select(*cols, "reason"))
 
 
 def price_revisions(valid: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from agriquote.functions.ordering import positions
+from agriquote.functions.ordering import id_bucket, positions
 from agriquote.functions.rounding import cents, mean_from_cents
 
 # Rows per block of the trailing-window computation. Each block also gets
@@ -38,7 +38,8 @@ def moving_average(selection: DataFrame, n: int = 30,
     """
     if block_rows < n:
         raise ValueError("block_rows must be at least n")
-    numbered = positions(selection, ["commodity"], ["price_date"], ["price_id"])
+    numbered = positions(selection.withColumn("_idb", id_bucket("price_id")),
+                         ["commodity"], ["price_date", "_idb"], ["price_id"])
     k = F.col("_pos") - 1
     in_halo_zone = k % block_rows >= block_rows - (n - 1)
     copies = F.explode(F.when(in_halo_zone, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0))))
@@ -67,7 +68,8 @@ def latest_price(selection: DataFrame) -> DataFrame:
 def nth_latest_price(selection: DataFrame, n: int = 30) -> DataFrame:
     """The row ``n - 1`` steps before each commodity's last row, null prices
     counted; commodities with fewer than ``n`` rows are absent."""
-    numbered = positions(selection, ["commodity"], ["price_date"], ["price_id"], with_size=True)
+    numbered = positions(selection.withColumn("_idb", id_bucket("price_id")),
+                         ["commodity"], ["price_date", "_idb"], ["price_id"], with_size=True)
     return (numbered.where(F.col("_pos") == F.col("_size") - (n - 1))
                     .select("commodity", "price_date", "price"))
 
@@ -117,7 +119,8 @@ def average_price_ranking(selection: DataFrame) -> DataFrame:
 def price_series(selection: DataFrame, limit: int | None = None) -> DataFrame:
     """Prices in chart order with ``seq``, the 1-based position by date,
     commodity and price_id; ``limit`` keeps the first rows only."""
-    numbered = positions(selection, [], ["price_date", "commodity"], ["price_id"])
+    numbered = positions(selection.withColumn("_idb", id_bucket("price_id")),
+                         [], ["price_date", "commodity", "_idb"], ["price_id"])
     out = numbered.select(F.col("_pos").cast("bigint").alias("seq"), "price_id", "commodity",
                           "price_date", "price")
     return out.where(F.col("seq") <= limit) if limit is not None else out

@@ -227,6 +227,10 @@ def test_correlation_matches_pandas(spark):
     p = make_panel(spark, series)
     got = {(r.commodity_a, r.commodity_b): (r.n, r.correlation)
            for r in analytics.commodity_correlation(p, days_per_block=16).collect()}
+    tiled = {(r.commodity_a, r.commodity_b): (r.n, r.correlation)
+             for r in analytics.commodity_correlation(p, days_per_block=16, series_per_group=1).collect()}
+    assert tiled.keys() == got.keys()
+    assert all(tiled[k][0] == got[k][0] and tiled[k][1] == pytest.approx(got[k][1], rel=1e-12) for k in got)
     pdf = p.toPandas()
     pdf["price"] = pdf["price"].astype(float)
     wide = pdf.pivot(index="price_date", columns="commodity", values="price").sort_index()
