@@ -138,35 +138,28 @@ def clean_prices(raw: DataFrame, region: str = DEFAULT_REGION, k: float = 3.0) -
     return out.select(*PROCESSED_COLUMNS)
 
 
-def quarantine_reasons(parsed: DataFrame) -> DataFrame:
+def quarantine_reasons(parsed: DataFrame, seq: str = "_seq") -> DataFrame:
     """Every parsed row the cleaning drops, with the first reason that applies.
 
-    The kept line per (commodity, day) comes from one map-side combined
-    aggregate; rows are matched to it by a join (adaptive execution splits
-    a key that holds many copies), rows of other lines are duplicates, and
-    the repeats of the kept line are counted and re-emitted, so no key's
-    rows are ever sorted in one task.
+    ``seq`` tells repeated copies of one line apart (a row id captured at
+    the scan). The surviving row of each (commodity, day) is the smallest
+    (file_path, line_no, seq) among complete rows - one map-side combined
+    aggregate - and every row is matched to it by a left join (adaptive
+    execution splits a key holding many copies); complete rows that are
+    not the survivor are duplicates. No key's rows are sorted in one task.
     """
     key = ["commodity", "price_date"]
+    complete = ~incomplete(parsed)
+    row_id = F.struct(*[F.col(c) for c in LANDING_ORDER], F.col(seq))
+    survivors = parsed.groupBy(*key).agg(F.min(F.when(complete, row_id)).alias("_k"))
     reason = (F.when(F.col("price_date").isNull(), "missing_date")
                .when(F.col("price").isNull(), "missing_price")
-               .when(F.col("commodity").isNull(), "missing_commodity"))
-    rejected = parsed.where(incomplete(parsed)).withColumn("reason", reason)
-    valid = drop_incomplete(parsed)
-    kept = valid.groupBy(*key).agg(F.min(F.struct(*LANDING_ORDER)).alias("_k"))
-    tagged = valid.join(kept, key, "inner")
-    is_kept = (F.col("file_path") == F.col("_k.file_path")) & (F.col("line_no") == F.col("_k.line_no"))
-    others = tagged.where(~is_kept).drop("_k").withColumn("reason", F.lit("duplicate"))
-    cols = [c for c in valid.columns]
-    repeats = (tagged.where(is_kept).groupBy(*key)
-                     .agg(F.count(F.lit(1)).alias("_n"),
-                          F.min(F.struct(*[c for c in cols if c not in key])).alias("_row"))
-                     .where(F.col("_n") > 1)
-                     .select(*key, "_row.*", F.explode(F.array_repeat(F.lit(1), (F.col("_n") - 1).cast("int")))
-                             .alias("_copy"))
-                     .drop("_copy")
-                     .withColumn("reason", F.lit("duplicate")))
-    return rejected.unionByName(others).unionByName(repeats.select(*cols, "reason"))
+               .when(F.col("commodity").isNull(), "missing_commodity")
+               .when(row_id != F.col("_k"), "duplicate"))
+    return (parsed.join(survivors, key, "left")
+                  .withColumn("reason", reason)
+                  .where(F.col("reason").isNotNull())
+                  .drop("_k"))
 
 
 def price_revisions(valid: DataFrame) -> DataFrame:

@@ -71,13 +71,18 @@ def clean_and_snapshot(spark: SparkSession, raw: DataFrame, processed_root: str,
 
 
 def quarantine(raw: DataFrame, region: str = DEFAULT_REGION) -> DataFrame:
-    """Every raw line the cleaning rejects, with its raw text and the reason."""
+    """Every raw line the cleaning rejects, with its raw text and the reason.
+
+    ``raw`` must carry ``_seq``, a row id captured at the scan (see
+    :func:`capture_row_ids`), which tells exact repeats of a line apart.
+    """
     kept = raw.select("file_path", "line_no",
                       F.col("price_date").alias("_raw_date"),
                       F.col("commodity").alias("_raw_commodity"),
                       F.col("raw_price").alias("_raw_price"),
                       *[c for c in raw.columns if c not in
-                        ("file_path", "line_no", "price_date", "commodity", "raw_price")],
+                        ("file_path", "line_no", "price_date", "commodity", "raw_price", "_seq")],
+                      "_seq",
                       "price_date", "commodity", "raw_price")
     parsed = cleaning.parse_quotes(kept, region)
     return cleaning.quarantine_reasons(parsed).select(
@@ -85,6 +90,15 @@ def quarantine(raw: DataFrame, region: str = DEFAULT_REGION) -> DataFrame:
         F.col("_raw_commodity").alias("commodity"), F.col("_raw_price").alias("raw_price"), "reason")
 
 
+def capture_row_ids(raw: DataFrame) -> DataFrame:
+    """Add ``_seq``, a row id taken right at the scan, before any shuffle.
+
+    The id depends only on the file split and the row's place in it, so
+    every re-read of the same files gives each row the same id.
+    """
+    return raw.withColumn("_seq", F.monotonically_increasing_id())
+
+
 def write_quarantine(raw: DataFrame, processed_root: str,
                      run_date: str | dt.date | None = None) -> str:
     """Write the rejected lines beside the processed snapshot of the run."""

@@ -13,11 +13,12 @@ from agriquote.session import new_work_dir
 from agriquote.tables import read_table
 
 
-def raw_of(spark: SparkSession, root: str) -> DataFrame:
+def raw_of(spark: SparkSession, root: str, row_ids: bool = False) -> DataFrame:
     """The landed raw lines of a folder, spread over the cores if they
     arrive in too few splits (parsing is the costly part of every job
-    here)."""
-    return spread_small_input(read_table(spark, root, "raw_quotes"))
+    here); with ``row_ids`` a scan-time row id is attached first."""
+    raw = read_table(spark, root, "raw_quotes")
+    return spread_small_input(etl.capture_row_ids(raw) if row_ids else raw)
 
 
 def run_normalize_names(spark: SparkSession, root: str) -> DataFrame:
@@ -93,7 +94,7 @@ def run_new_facts(spark: SparkSession, root: str) -> DataFrame:
 
 def run_quote_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Rejected lines with reasons, written beside a processed snapshot."""
-    path = etl.write_quarantine(raw_of(spark, root), new_work_dir(spark, "processed"))
+    path = etl.write_quarantine(raw_of(spark, root, row_ids=True), new_work_dir(spark, "processed"))
     return spark.read.parquet(path)
 
 

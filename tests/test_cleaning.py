@@ -118,8 +118,8 @@ def test_quarantine_gives_the_first_reason(spark):
             ("f", 6, "2024-01-02", " SOJA", "2"), ("f", 6, "2024-01-02", " SOJA", "2")]
     df = spark.createDataFrame(rows, "file_path string, line_no bigint, price_date string, "
                                      "commodity string, raw_price string")
-    from agriquote.plans.etl import quarantine
-    got = sorted((r.line_no, r.reason) for r in quarantine(df).collect())
+    from agriquote.plans.etl import capture_row_ids, quarantine
+    got = sorted((r.line_no, r.reason) for r in quarantine(capture_row_ids(df)).collect())
     assert got == [(2, "missing_date"), (3, "missing_price"), (4, "missing_commodity"),
                    (6, "duplicate"), (6, "duplicate")]
 
