@@ -78,7 +78,7 @@ def drop_incomplete(df: DataFrame) -> DataFrame:
 
 def dedup_keep_first(df: DataFrame, key: tuple[str, ...] = ("commodity", "price_date"),
                      order: tuple[str, ...] = tuple(LANDING_ORDER),
-                     keep: F.Column | None = None) -> DataFrame:
+                     keep: F.Column | None = None, count_as: str | None = None) -> DataFrame:
     """The first row per key in landing order.
 
     Expressed as ``min(struct(order..., rest...))`` per key, so Spark
@@ -89,20 +89,24 @@ def dedup_keep_first(df: DataFrame, key: tuple[str, ...] = ("commodity", "price_
     With ``keep``, only rows meeting it compete and keys without such a row
     vanish; the condition is evaluated inside the aggregate, once per row,
     instead of in a filter that would parse every value a second time.
+    ``count_as`` adds the number of competing rows per key under that name.
     """
     rest = [c for c in df.columns if c not in key and c not in order]
     row = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])
-    first = F.min(row if keep is None else F.when(keep, row)).alias("_first")
-    out = df.groupBy(*key).agg(first)
+    aggs = [F.min(row if keep is None else F.when(keep, row)).alias("_first")]
+    if count_as:
+        aggs.append((F.count(F.lit(1)) if keep is None else F.count_if(keep)).alias(count_as))
+    out = df.groupBy(*key).agg(*aggs)
     if keep is not None:
         out = out.where(F.col("_first").isNotNull())
-    return out.select(*key, *[F.col("_first." + c).alias(c) for c in [*order, *rest]])
+    return out.select(*key, *[F.col("_first." + c).alias(c) for c in [*order, *rest]],
+                      *([count_as] if count_as else []))
 
 
-def first_complete(parsed: DataFrame) -> DataFrame:
+def first_complete(parsed: DataFrame, count_as: str | None = None) -> DataFrame:
     """Drop incomplete rows and keep the first per (commodity, day), in one
-    aggregate."""
-    return dedup_keep_first(parsed, keep=~incomplete(parsed))
+    aggregate; ``count_as`` also counts the complete rows of each key."""
+    return dedup_keep_first(parsed, keep=~incomplete(parsed), count_as=count_as)
 
 
 def flag_anomalies(df: DataFrame, k: float = 3.0, group: str = "commodity") -> DataFrame:

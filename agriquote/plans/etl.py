@@ -58,16 +58,28 @@ def clean_and_snapshot(spark: SparkSession, raw: DataFrame, processed_root: str,
                        region: str = DEFAULT_REGION) -> tuple[DataFrame, LoadReport]:
     """Clean every raw line, write the processed snapshot, read it back.
 
-    Reading the snapshot back means the load stages never recompute the
-    cleaning. The report counts rows dropped for missing values and
-    anomalies found.
+    The raw lines are scanned and parsed once: the first complete row per
+    key, with the number of complete rows behind it, is staged under the
+    checkpoint root, and both the flagged snapshot and the report's counts
+    (rows dropped for missing values, duplicates, anomalies) come from the
+    staged table. Reading the snapshot back means the load stages never
+    recompute the cleaning.
     """
-    parsed = cleaning.parse_quotes(raw, region)
-    path = write_processed_snapshot(cleaning.clean_prices(raw, region), processed_root, run_date)
+    staging = new_work_dir(spark, "staged-clean")
+    firsts = cleaning.first_complete(cleaning.parse_quotes(raw, region), count_as="_complete")
+    firsts.write.parquet(staging)
+    staged = spark.read.parquet(staging)
+    flagged = cleaning.flag_anomalies(staged.drop("_complete"))
+    for c, kind in (("source", "string"), ("ticker", "string")):
+        if c not in flagged.columns:
+            flagged = flagged.withColumn(c, F.lit(None).cast(kind))
+    path = write_processed_snapshot(flagged.select(*cleaning.PROCESSED_COLUMNS), processed_root, run_date)
     snap = spark.read.parquet(path)
-    dropped = parsed.agg(F.count_if(cleaning.incomplete(parsed))).first()[0]
+    complete, kept = staged.agg(F.sum("_complete"), F.count(F.lit(1))).first()
     anomalies = snap.agg(F.count_if("is_anomaly")).first()[0]
-    return snap, LoadReport(dropped_incomplete=int(dropped), anomalies=int(anomalies))
+    report = LoadReport(dropped_incomplete=int(raw.count() - (complete or 0)), anomalies=int(anomalies))
+    report.extra["duplicates_dropped"] = int((complete or 0) - kept)
+    return snap, report
 
 
 def quarantine(raw: DataFrame, region: str = DEFAULT_REGION) -> DataFrame:

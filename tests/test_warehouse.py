@@ -132,3 +132,16 @@ def test_audit_counts(spark):
     assert got == {"files": 2, "raw_rows": 3, "raw_commodities": 1, "dropped_incomplete": 1,
                    "duplicates_dropped": 1, "clean_rows": 1, "anomalies": 0, "facts_attempted": 1,
                    "facts_inserted": 1, "rows:soja": 1}
+
+
+def test_clean_report_counts(spark):
+    raw = raw_batch(spark, [("f1", 2, "2024-01-02", "soja", "T", "10", "5", "feed", "d"),
+                            ("f1", 3, "2024-01-02", "soja", "T", "11", "5", "feed", "d"),
+                            ("f1", 3, "2024-01-02", "soja", "T", "11", "5", "feed", "d"),
+                            ("f2", 2, "bad", "soja", "T", "11", "5", "feed", "d"),
+                            ("f2", 3, "2024-01-03", "soja", "T", "nan", "5", "feed", "d"),
+                            ("f2", 4, "2024-01-03", "soja", "T", "-1", "5", "feed", "d")])
+    snap, report = etl.clean_and_snapshot(spark, raw, tempfile.mkdtemp(prefix="run-", dir="/tmp"), "2024-01-04")
+    assert snap.count() == 2
+    assert report.dropped_incomplete == 2 and report.extra["duplicates_dropped"] == 2
+    assert report.anomalies == 1
