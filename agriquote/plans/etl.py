@@ -40,6 +40,16 @@ def _day(run_date: str | dt.date | None) -> str:
     return str(run_date or dt.date.today().isoformat())
 
 
+def create_star_schema(spark: SparkSession, root: str) -> None:
+    """Declare the star schema in a new warehouse folder: empty commodity
+    and region dimensions and an empty fact table with their declared
+    types. Existing tables are left untouched."""
+    from agriquote.schemas import COMMODITY_DIM, PRICE_FACTS, REGION_DIM
+    for name, schema in (("commodity_dim", COMMODITY_DIM), ("region_dim", REGION_DIM),
+                         ("price_facts", PRICE_FACTS)):
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(table_path(root, name))
+
+
 def snapshot_path(processed_root: str, run_date: str | dt.date | None) -> str:
     return f"{processed_root.rstrip('/')}/run_date={_day(run_date)}"
 

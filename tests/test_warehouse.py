@@ -145,3 +145,16 @@ def test_clean_report_counts(spark):
     assert snap.count() == 2
     assert report.dropped_incomplete == 2 and report.extra["duplicates_dropped"] == 2
     assert report.anomalies == 1
+
+
+def test_daily_run_into_a_new_star(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/warehouse"
+    etl.create_star_schema(spark, root)
+    assert read_table(spark, root, "price_facts").schema == PRICE_FACTS
+    batch = raw_batch(spark, [("f1", 2, "2024-01-02", "soja", "ZS=F", "10", "5", "feed", "2024-01-03")])
+    appended, report = etl.etl_daily_run(spark, batch, root, "2024-01-03")
+    assert report.facts_inserted == 1 and report.regions_added == 1
+    row = read_table(spark, root, "price_facts").first()
+    assert (row.price_id, row.commodity_id, row.region_id) == (1, 1, 1)
+    etl.create_star_schema(spark, root)
+    assert read_table(spark, root, "price_facts").count() == 1
