@@ -26,11 +26,11 @@ ISO_DATE_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
 # Outer Unicode white space (spaces, tabs, newlines, no-break spaces).
 OUTER_SPACE = r"(?U)^\s+|\s+$"
 
-# The Unicode White_Space characters: tab to carriage return, space, next
-# line, no-break space, ogham space mark, en quad to hair space, line and
-# paragraph separators, narrow no-break space, medium mathematical space
-# and ideographic space.
-UNICODE_SPACES = ("\t\n\x0b\x0c\r \x85\xa0\u1680"
+# White space as Python's str.strip() removes it: tab to carriage return,
+# the four information separators, space, next line, no-break space, ogham
+# space mark, en quad to hair space, line and paragraph separators, narrow
+# no-break space, medium mathematical space and ideographic space.
+UNICODE_SPACES = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
                   + "".join(chr(c) for c in range(0x2000, 0x200B))
                   + "\u2028\u2029\u202f\u205f\u3000")
 

@@ -59,6 +59,12 @@ def test_white_space_of_all_kinds_is_stripped(spark):
     assert got == ["soja", "açaí", "", None]
 
 
+def test_strip_matches_python_white_space(spark):
+    spaces = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
+    df = spark.createDataFrame([(spaces + "Café" + spaces,), ("a" + spaces + "b",)], "commodity string")
+    assert [r.commodity for r in cleaning.normalize_names(df).collect()] == ["café", ("a" + spaces + "b").lower()]
+
+
 def test_normalizing_twice_equals_once(spark):
     df = spark.createDataFrame([("\t SOJA\n",), (" Crème ",)], "commodity string")
     once = cleaning.normalize_names(df)
