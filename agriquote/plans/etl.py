@@ -140,8 +140,7 @@ def append_new_commodities(spark: SparkSession, clean: DataFrame, root: str) ->
     staging = new_work_dir(spark, "staged-commodities")
     warehouse.new_commodities(clean, cdim).write.parquet(staging)
     staged = spark.read.parquet(staging)
-    warehouse.assert_no_violations(warehouse.new_commodity_violations(staged))
-    n = staged.count()
+    n = warehouse.assert_no_violations(warehouse.new_commodity_violations(staged))
     if n:
         _append(staged, root, "commodity_dim")
     return n
@@ -153,8 +152,7 @@ def append_new_regions(spark: SparkSession, clean: DataFrame, root: str) -> int:
     staging = new_work_dir(spark, "staged-regions")
     warehouse.new_regions(clean, rdim).write.parquet(staging)
     staged = spark.read.parquet(staging)
-    warehouse.assert_no_violations(warehouse.new_region_violations(staged))
-    n = staged.count()
+    n = warehouse.assert_no_violations(warehouse.new_region_violations(staged))
     if n:
         _append(staged, root, "region_dim")
     return n
@@ -184,10 +182,9 @@ def load_facts(spark: SparkSession, clean: DataFrame, root: str, report: LoadRep
     staging = new_work_dir(spark, "staged-facts")
     fresh.write.parquet(staging)
     staged = spark.read.parquet(staging)
-    warehouse.assert_no_violations(warehouse.new_fact_violations(
+    report.facts_inserted = warehouse.assert_no_violations(warehouse.new_fact_violations(
         staged, read_table(spark, root, "commodity_dim"), read_table(spark, root, "region_dim")))
     report.facts_attempted = clean.count()
-    report.facts_inserted = staged.count()
     if report.facts_inserted:
         _append(staged.select(*facts.columns), root, "price_facts")
     return staged
