@@ -6,6 +6,6 @@ fe AS (SELECT commodity, qq[1] AS q1c, qq[2] AS q2c, qq[3] AS q3c,
 SELECT fe.commodity, q1c / 100 AS q1, q2c / 100 AS median, q3c / 100 AS q3,
        CAST(min(CASE WHEN CAST(p.price * 100 AS DOUBLE) >= lo THEN p.price END) AS DOUBLE) AS lower_whisker,
        CAST(max(CASE WHEN CAST(p.price * 100 AS DOUBLE) <= hi THEN p.price END) AS DOUBLE) AS upper_whisker,
-       CAST(count_if(CAST(p.price * 100 AS DOUBLE) < lo OR CAST(p.price * 100 AS DOUBLE) > hi) AS BIGINT) AS outliers
+       CAST(count(CASE WHEN CAST(p.price * 100 AS DOUBLE) < lo OR CAST(p.price * 100 AS DOUBLE) > hi THEN 1 END) AS BIGINT) AS outliers
 FROM fe JOIN panel p ON p.commodity = fe.commodity AND p.price IS NOT NULL
 GROUP BY fe.commodity, q1c, q2c, q3c
