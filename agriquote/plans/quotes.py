@@ -44,8 +44,9 @@ def run_drop_incomplete(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_dedup_keep_first(spark: SparkSession, root: str) -> DataFrame:
-    valid = cleaning.drop_incomplete(cleaning.parse_quotes(raw_of(spark, root)))
-    return (cleaning.dedup_keep_first(valid)
+    """First complete row per (commodity, day): the completeness test runs
+    inside the keep-first aggregate, so every value is parsed once."""
+    return (cleaning.first_complete(cleaning.parse_quotes(raw_of(spark, root)))
             .select("commodity", "price_date", "file_path", "line_no", "ticker", "price",
                     "volume", "source"))
 
