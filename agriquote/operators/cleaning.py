@@ -166,19 +166,26 @@ def quarantine_reasons(parsed: DataFrame, seq: str = "_seq") -> DataFrame:
                   .drop("_k"))
 
 
-def price_revisions(valid: DataFrame) -> DataFrame:
+def price_revisions(parsed: DataFrame) -> DataFrame:
     """Commodity-days whose price differs between snapshots.
 
-    ``valid`` holds parsed rows after incomplete ones are dropped and before
-    deduplication. One aggregate, combined map-side.
+    ``parsed`` holds parsed rows before deduplication; incomplete rows are
+    left out inside the aggregate (each function sees only complete rows),
+    so values are parsed once and no filter is evaluated separately. One
+    aggregate, combined map-side.
     """
-    first = F.min(F.struct(*[F.col(c) for c in LANDING_ORDER], F.col("price")))
-    return (valid.groupBy("commodity", "price_date")
-                 .agg(first["price"].alias("kept_price"),
-                      F.count(F.lit(1)).alias("n_rows"),
-                      F.count_distinct("price").alias("n_prices"),
-                      F.min("price").alias("min_price"),
-                      F.max("price").alias("max_price"),
-                      F.min("file_path").alias("first_file"),
-                      F.max("file_path").alias("last_file"))
-                 .where(F.col("n_prices") > 1))
+    ok = ~incomplete(parsed)
+
+    def only(c):
+        return F.when(ok, F.col(c))
+
+    first = F.min(F.when(ok, F.struct(*[F.col(c) for c in LANDING_ORDER], F.col("price"))))
+    return (parsed.groupBy("commodity", "price_date")
+                  .agg(first["price"].alias("kept_price"),
+                       F.count_if(ok).alias("n_rows"),
+                       F.count_distinct(only("price")).alias("n_prices"),
+                       F.min(only("price")).alias("min_price"),
+                       F.max(only("price")).alias("max_price"),
+                       F.min(only("file_path")).alias("first_file"),
+                       F.max(only("file_path")).alias("last_file"))
+                  .where(F.col("n_prices") > 1))

@@ -100,8 +100,7 @@ def run_quote_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_price_revisions(spark: SparkSession, root: str) -> DataFrame:
-    valid = cleaning.drop_incomplete(cleaning.parse_quotes(raw_of(spark, root)))
-    return cleaning.price_revisions(valid)
+    return cleaning.price_revisions(cleaning.parse_quotes(raw_of(spark, root)))
 
 
 def run_etl_audit(spark: SparkSession, root: str) -> DataFrame:

@@ -132,11 +132,11 @@ def test_quarantine_gives_the_first_reason(spark):
 
 def test_price_revisions_report_spread(spark):
     rows = [("a", 2, "2024-01-02", "soja", "10"), ("b", 2, "2024-01-02", "soja", "11"),
-            ("c", 2, "2024-01-02", "soja", "10"), ("a", 3, "2024-01-03", "soja", "10")]
+            ("c", 2, "2024-01-02", "soja", "10"), ("a", 3, "2024-01-03", "soja", "10"),
+            ("0", 2, "2024-01-02", "soja", "nan"), ("z", 2, "2024-01-02", "soja", "99x")]
     df = spark.createDataFrame(rows, "file_path string, line_no bigint, price_date string, "
                                      "commodity string, raw_price string")
-    valid = cleaning.drop_incomplete(cleaning.parse_quotes(df))
-    out = cleaning.price_revisions(valid).collect()
+    out = cleaning.price_revisions(cleaning.parse_quotes(df)).collect()
     assert len(out) == 1
     r = out[0]
     assert (r.kept_price, r.n_rows, r.n_prices, r.min_price, r.max_price, r.first_file, r.last_file) == \
