@@ -149,12 +149,13 @@ def remove_repeated_passages(documents: DataFrame, length: int = 50,
     """
     documents = documents.where("doc_id is not null").select("doc_id", "text")
     profile = stage(_window_profile(documents, length), "windows")
-    keys = profile.select("doc_id", F.explode("keys").alias("key"))
+    # A later copy of a whole text repeats all of it; only the first one needs the tree.
+    firsts = profile.where("keys is not null").groupBy("kept_sha256").agg(F.min("doc_id").alias("doc_id"))
+    keys = profile.join(firsts, ["doc_id", "kept_sha256"], "left_semi").select("doc_id", F.explode("keys").alias("key"))
     several = keys.groupBy("key").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi")).where("lo < hi")
     shared = keys.join(several.select("key"), "key").groupBy("doc_id").agg(F.collect_list("key").alias("shared"))
     candidates = stage(documents.join(shared, "doc_id"), "candidates")
-    suffixes = stage(_suffixes(candidates, length), "suffixes")
-    starts = repeated_suffixes(suffixes, group_suffixes).groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
+    starts = repeated_suffixes(_suffixes(candidates, length), group_suffixes).groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
 
     def cut(batches):
         for batch in batches:
@@ -176,6 +177,9 @@ def remove_repeated_passages(documents: DataFrame, length: int = 50,
 
     cuts = candidates.select("doc_id", "text").join(starts, "doc_id").mapInArrow(
         cut, "doc_id long, n_removed long, new_sha256 string, kept_text string")
-    return profile.join(cuts, "doc_id", "left").select(
-        "doc_id", "n_words", F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
-        F.coalesce("new_sha256", "kept_sha256").alias("kept_sha256"), "kept_text")
+    copy = F.col("first_id") < F.col("doc_id")
+    return profile.join(firsts.withColumnRenamed("doc_id", "first_id"), "kept_sha256", "left") \
+        .join(cuts, "doc_id", "left").select(
+            "doc_id", "n_words", F.when(copy, F.col("n_words")).otherwise(F.coalesce("n_removed", F.lit(0))).alias("n_removed"),
+            F.when(copy, _digest([])).otherwise(F.coalesce("new_sha256", "kept_sha256")).alias("kept_sha256"),
+            F.when(copy, "").otherwise(F.col("kept_text")).alias("kept_text"))
