@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 
 def half_even(c: Column, n: int) -> Column:
+    """Values from 2^53 on are whole numbers already and stay as they are."""
     scale = float(10 ** n)
-    return F.rint(c * F.lit(scale)) / F.lit(scale)
+    return F.when(F.abs(c) < float(1 << 53), F.rint(c * F.lit(scale)) / F.lit(scale)).otherwise(c)
 
 
 def half_up_decimal(c: Column, n: int, precision: int) -> Column:

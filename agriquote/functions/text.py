@@ -18,7 +18,7 @@ MISSING_TOKENS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN",
 
 # A plain decimal number: optional sign, digits with an optional fraction,
 # optional exponent. Anything else ('nan', 'inf', '1,5', '1d') is not one.
-PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
+PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?\z"
 
 # A zero-padded ISO date at the start of the text.
 ISO_DATE_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"

@@ -113,17 +113,15 @@ def flag_anomalies(df: DataFrame, k: float = 3.0, group: str = "commodity") -> D
     """``is_anomaly``: negative, or strictly beyond mean +- k sample deviations.
 
     Runs on deduplicated rows (one per commodity and day), so the per-group
-    window holds at most one row per calendar day of a series. The mean is
-    exact (decimal sum over count), so a constant series never flags itself;
-    a one-row group is flagged only when negative; the flag is never null.
+    window holds at most one row per calendar day of a series. A constant
+    series, as one of a single row, is flagged only when negative; the flag
+    is never null.
     """
     w = Window.partitionBy(group)
-    exact = F.col("price").cast("decimal(30,4)")
-    mean = (F.sum(exact).over(w) / F.count(exact).over(w)).cast("double")
-    sd = F.stddev_samp("price").over(w)
-    flag = ((F.col("price") < 0)
-            | (F.col("price") > mean + F.lit(k) * sd)
-            | (F.col("price") < mean - F.lit(k) * sd))
+    price = F.col("price")
+    mean, sd = F.avg(price).over(w), F.stddev_samp(price).over(w)
+    varies = F.min(price).over(w) < F.max(price).over(w)
+    flag = (price < 0) | (varies & ((price > mean + F.lit(k) * sd) | (price < mean - F.lit(k) * sd)))
     return df.withColumn("is_anomaly", F.coalesce(flag, F.lit(False)))
 
 

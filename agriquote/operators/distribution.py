@@ -123,15 +123,16 @@ def approx_active_series(panel: DataFrame, rsd: float = 0.01) -> DataFrame:
                  .agg(F.approx_count_distinct("commodity", rsd).alias("active")))
 
 
-def price_regimes(panel: DataFrame, tolerance: float = 1e-12) -> DataFrame:
+def price_regimes(panel: DataFrame) -> DataFrame:
     """Best split of each commodity's prices into a low and a high regime.
 
     For every candidate threshold t (a distinct price), low = prices <= t and
     high = the rest; minimising the summed squared deviations is the same as
-    maximising ``S_low^2/n_low + S_high^2/n_high``. Running sums run over
+    maximising the squared distance of the two means, weighted by
+    ``n_low * n_high``. It is compared as an exact decimal, so the price level
+    doesn't matter and only true ties go to the smallest t. Running sums run over
     distinct prices (a window bounded by the number of distinct prices, as
-    an exact quantile is); near-equal optima within ``tolerance`` count as
-    ties and the smallest t wins.
+    an exact quantile is).
     """
     c = cents(F.col("price"))
     values = (panel.where(F.col("price").isNotNull())
@@ -139,6 +140,9 @@ def price_regimes(panel: DataFrame, tolerance: float = 1e-12) -> DataFrame:
                    .agg(F.count(F.lit(1)).alias("cnt"), F.sum(c).alias("sc")))
     run = Window.partitionBy("commodity").orderBy("price").rowsBetween(Window.unboundedPreceding, 0)
     whole = Window.partitionBy("commodity")
+    # Sums of differences to the lowest price, which stay small.
+    values = values.withColumn("base", F.min(cents(F.col("price"))).over(whole)) \
+        .withColumn("sc", F.col("sc") - F.col("base") * F.col("cnt"))
     cand = (values.withColumn("n_low", F.sum("cnt").over(run))
                   .withColumn("s_low", F.sum("sc").over(run))
                   .withColumn("n_all", F.sum("cnt").over(whole))
@@ -147,17 +151,16 @@ def price_regimes(panel: DataFrame, tolerance: float = 1e-12) -> DataFrame:
                   .withColumn("n_high", F.col("n_all") - F.col("n_low"))
                   .withColumn("s_high", F.col("s_all") - F.col("s_low"))
                   .where((F.col("n_high") > 0) | (F.col("k") == 1)))
-    sl = F.col("s_low").cast("double")
-    sh = F.col("s_high").cast("double")
-    score = sl * sl / F.col("n_low") + F.when(F.col("n_high") > 0, sh * sh / F.col("n_high")).otherwise(0.0)
-    cand = cand.withColumn("score", score)
-    best = cand.withColumn("_max", F.max("score").over(whole)) \
-               .where(F.col("score") >= F.col("_max") - F.abs(F.col("_max")) * tolerance)
-    pick = best.groupBy("commodity").agg(F.min(F.struct("price", "n_low", "s_low", "n_high", "s_high")).alias("b"))
+    wide = lambda c: F.col(c).cast("decimal(19,0)")
+    apart = (wide("s_low") * F.col("n_high") - wide("s_high") * F.col("n_low")).cast("decimal(19,0)")
+    score = F.when(F.col("n_high") > 0, apart * apart / (F.col("n_low") * F.col("n_high"))).otherwise(0)
+    best = cand.withColumn("score", score).withColumn("_max", F.max("score").over(whole)).where("score = _max")
+    pick = best.groupBy("commodity").agg(F.min(F.struct("price", "n_low", "s_low", "n_high", "s_high", "base")).alias("b"))
     return pick.select(
         "commodity",
         F.col("b.price").alias("threshold"),
-        mean_from_cents(F.col("b.s_low"), F.col("b.n_low")).alias("low_mean"),
-        F.when(F.col("b.n_high") > 0, mean_from_cents(F.col("b.s_high"), F.col("b.n_high"))).alias("high_mean"),
+        mean_from_cents(F.col("b.s_low") + F.col("b.base") * F.col("b.n_low"), F.col("b.n_low")).alias("low_mean"),
+        F.when(F.col("b.n_high") > 0, mean_from_cents(F.col("b.s_high") + F.col("b.base") * F.col("b.n_high"),
+                                                       F.col("b.n_high"))).alias("high_mean"),
         F.col("b.n_low").cast("bigint").alias("low_count"),
         F.col("b.n_high").cast("bigint").alias("high_count"))

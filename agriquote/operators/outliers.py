@@ -81,6 +81,7 @@ def selection_anomalies(selection: DataFrame, k: float = 3.0,
     """
     stats = group_stats(selection).select(
         "commodity",
+        F.col("_mean_exact").alias("exact"),
         F.col("_mean_exact").cast("double").alias("m"),
         F.col("sd_price").alias("s"))
     upper = F.col("m") + F.lit(k) * F.col("s")
@@ -89,7 +90,7 @@ def selection_anomalies(selection: DataFrame, k: float = 3.0,
     return (selection.join(broadcast_if(stats, groups_bound), "commodity", "inner")
                      .where((price > upper) | (price < lower))
                      .select("price_id", "commodity", "price_date", "price",
-                             half_even(F.col("m"), 2).alias("mean_price"),
+                             F.bround("exact", 2).cast("double").alias("mean_price"),
                              half_even(upper, 2).alias("upper_limit"),
                              half_even(lower, 2).alias("lower_limit"))
                      .orderBy(F.col("price_date").desc(), "commodity", "price_id"))
@@ -137,9 +138,9 @@ def outlier_counts(panel: DataFrame, k: float = 1.5, groups_bound: int = NO_BOUN
     fences = with_fences(quartiles(panel), k).select("commodity", "lo_fence_c", "hi_fence_c")
     flagged = (panel.join(broadcast_if(fences, groups_bound), "commodity", "left")
                     .withColumn("_out", F.coalesce(_outside(), F.lit(False))))
-    return (flagged.rollup("commodity")
-                   .agg(F.count_if("_out").alias("outliers"))
-                   .select("commodity", F.col("outliers").cast("bigint")))
+    counts = flagged.groupBy("commodity").agg(F.count_if("_out").alias("outliers"))
+    total = counts.agg(F.coalesce(F.sum("outliers"), F.lit(0)).alias("outliers"))
+    return counts.unionByName(total.select(F.lit(None).cast("string").alias("commodity"), "outliers"))
 
 
 def box_summary(panel: DataFrame, k: float = 1.5, groups_bound: int = NO_BOUND) -> DataFrame:

@@ -85,7 +85,9 @@ def basket_change(selection: DataFrame, n: int = 30) -> DataFrame:
     cur = latest_price(selection).select(F.lit(True).alias("_cur"), "price")
     base = nth_latest_price(selection, n).select(F.lit(False).alias("_cur"), "price")
     c = cents(F.col("price"))
-    agg = cur.unionByName(base).agg(
+    any_row = selection.limit(1).select(F.lit(None).cast("boolean").alias("_cur"), F.lit(None).cast("decimal(10,2)").alias("price"))
+    agg = cur.unionByName(base).unionByName(any_row).agg(
+        F.count(F.lit(1)).alias("rows"),
         F.sum(F.when(F.col("_cur"), c)).alias("sc"), F.count(F.when(F.col("_cur"), c)).alias("nc"),
         F.sum(F.when(~F.col("_cur"), c)).alias("sb"), F.count(F.when(~F.col("_cur"), c)).alias("nb"))
     sc, nc, sb, nb = (F.col(x).cast("double") for x in ("sc", "nc", "sb", "nb"))
@@ -93,8 +95,8 @@ def basket_change(selection: DataFrame, n: int = 30) -> DataFrame:
     change = (F.when(F.col("nb") == 0, F.lit(None).cast("double"))
                .when(F.col("sb") == 0, F.lit(0.0))
                .otherwise(F.rint(scaled) / 10.0))
-    return (agg.where(F.col("nc") > 0)
-               .select(mean_from_cents(F.col("sc"), F.col("nc")).alias("current_price"),
+    return (agg.where(F.col("rows") > 0)
+               .select(F.when(F.col("nc") > 0, mean_from_cents(F.col("sc"), F.col("nc"))).alias("current_price"),
                        F.when(F.col("nb") > 0, mean_from_cents(F.col("sb"), F.col("nb"))).alias("base_price"),
                        change.alias("change_pct")))
 

@@ -20,6 +20,7 @@ from agriquote.functions.text import parse_iso_date
 from agriquote.operators import cleaning, warehouse
 from agriquote.schemas import DEFAULT_REGION
 from agriquote.session import new_work_dir
+from agriquote.sources.raw_csv import raw_csv_scan
 from agriquote.tables import read_table, table_path
 
 
@@ -32,7 +33,6 @@ class LoadReport:
     regions_added: int = 0
     facts_attempted: int = 0
     facts_inserted: int = 0
-    stopped_after: str | None = None
     extra: dict = field(default_factory=dict)
 
 
@@ -123,8 +123,9 @@ def capture_row_ids(raw: DataFrame) -> DataFrame:
 
 def write_quarantine(raw: DataFrame, processed_root: str,
                      run_date: str | dt.date | None = None) -> str:
-    """Write the rejected lines beside the processed snapshot of the run."""
-    path = f"{processed_root.rstrip('/')}/quarantine/run_date={_day(run_date)}"
+    """Write the rejected lines into a folder next to the processed one, so
+    that either reads as a table of its own."""
+    path = f"{processed_root.rstrip('/')}-quarantine/run_date={_day(run_date)}"
     quarantine(raw).write.mode("overwrite").parquet(path)
     return path
 
@@ -191,52 +192,62 @@ def load_facts(spark: SparkSession, clean: DataFrame, root: str, report: LoadRep
 
 
 def etl_daily_run(spark: SparkSession, raw: DataFrame, root: str,
-                  run_date: str | dt.date | None = None,
-                  stop_after: str | None = None) -> tuple[DataFrame, LoadReport]:
+                  run_date: str | dt.date | None = None) -> tuple[DataFrame, LoadReport]:
     """Run the daily load into the warehouse folder ``root``.
 
-    Steps: clean and snapshot (``<root>/processed``), append new
+    Steps: clean and snapshot (``<root>/processed``), set the rejected lines
+    aside (``<root>/processed-quarantine``), append new
     commodities and regions, append facts whose key is new. Every step
     detects the work already done from the stored tables, so a rerun after
     a failure converges and a rerun after success appends nothing. Any
-    failure raises. ``stop_after='dimensions'`` ends the run after the
-    dimensions are written (as an interrupted run would).
+    failure raises.
 
     Returns the appended facts (commodity, ids, date, price, volume, source)
     and the report.
     """
-    clean, report = clean_and_snapshot(spark, raw, f"{root.rstrip('/')}/processed", run_date)
+    processed = f"{root.rstrip('/')}/processed"
+    clean, report = clean_and_snapshot(spark, raw, processed, run_date)
+    write_quarantine(capture_row_ids(raw), processed, run_date)
     load_dimensions(spark, clean, root, report)
-    if stop_after == "dimensions":
-        report.stopped_after = "dimensions"
-        empty = spark.createDataFrame([], "commodity string, commodity_id bigint, region_id bigint, "
-                                          "price_date date, price decimal(10,2), "
-                                          "volume decimal(15,2), source string")
-        return empty, report
     staged = load_facts(spark, clean, root, report)
     return staged.select("commodity", *warehouse.FACT_COLUMNS), report
 
 
-def etl_rerun_after_failure(spark: SparkSession, raw: DataFrame, root: str,
-                            run_date: str | dt.date | None = None) -> tuple[DataFrame, list[LoadReport]]:
-    """A run interrupted after the dimensions, its restart, and one more
-    rerun; returns the stored fact table afterwards and the three reports."""
-    reports = [etl_daily_run(spark, raw, root, run_date, stop_after="dimensions")[1]]
-    reports.append(etl_daily_run(spark, raw, root, run_date)[1])
-    reports.append(etl_daily_run(spark, raw, root, run_date)[1])
-    return read_table(spark, root, "price_facts").select(*warehouse.FACT_COLUMNS), reports
+def load_landed_files(spark: SparkSession, pattern: str, root: str,
+                      run_date: str | dt.date | None = None) -> tuple[DataFrame, LoadReport]:
+    """Clean and load every landed CSV file that matches ``pattern``.
+
+    Creates the star schema where the warehouse folder lacks it, so it also
+    rebuilds a warehouse from nothing. Loading the same files again adds no
+    rows. Returns what :func:`etl_daily_run` does.
+    """
+    raw = raw_csv_scan(spark, pattern)
+    create_star_schema(spark, root)
+    return etl_daily_run(spark, raw, root, run_date)
+
+
+def stored_facts(spark: SparkSession, root: str) -> DataFrame:
+    """The fact table with the names its ids stand for."""
+    return (read_table(spark, root, "price_facts")
+            .join(read_table(spark, root, "commodity_dim").select("commodity_id", "commodity", "ticker"), "commodity_id", "left")
+            .join(read_table(spark, root, "region_dim").select("region_id", "region"), "region_id", "left")
+            .select("commodity", "ticker", "region", "price_date", "price", "volume", "source"))
 
 
 def audit(raw: DataFrame, commodity_dim: DataFrame, region_dim: DataFrame,
           facts: DataFrame, region: str = DEFAULT_REGION) -> DataFrame:
-    """The daily load's counts as (metric, value) rows, computed lazily.
+    """The daily load's counts as (metric, value) rows.
+
+    The lines are cleaned once; every count reads the staged result.
 
     ``facts_inserted`` counts what the load would append given the stored
     tables: the dimensions extended by their new members, then the
     anti-join.
     """
     parsed = cleaning.parse_quotes(raw, region)
-    clean = cleaning.clean_quotes(raw, region)
+    staging = new_work_dir(raw.sparkSession, "audited-quotes")
+    cleaning.clean_quotes(raw, region).write.parquet(staging)
+    clean = raw.sparkSession.read.parquet(staging)
     raw_counts = parsed.agg(
         F.count_distinct("file_path").alias("files"),
         F.count(F.lit(1)).alias("raw_rows"),

@@ -85,8 +85,10 @@ def run_resolve_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_new_facts(spark: SparkSession, root: str) -> DataFrame:
-    clean = cleaning.clean_prices(raw_of(spark, root))
-    batch = warehouse.keyed_batch(clean, read_table(spark, root, "commodity_dim"),
+    # The batch is read twice: for its range of dates, then for its rows.
+    staging = new_work_dir(spark, "cleaned-quotes")
+    cleaning.clean_prices(raw_of(spark, root)).write.parquet(staging)
+    batch = warehouse.keyed_batch(spark.read.parquet(staging), read_table(spark, root, "commodity_dim"),
                                   read_table(spark, root, "region_dim"))
     return (warehouse.new_facts(batch, read_table(spark, root, "price_facts"))
             .select("commodity", "commodity_id", "region_id", "price_date", "price",

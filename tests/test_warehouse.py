@@ -57,11 +57,13 @@ def test_rerun_after_an_interrupted_run_converges(spark):
     root = new_star(spark)
     batch = raw_batch(spark, [("f1", 2, "2024-01-02", "soja", "ZS=F", "10", "5", "feed", "2024-01-03"),
                               ("f1", 3, "2024-01-02", "trigo", "ZW=F", "6", "1", "feed", "2024-01-03")])
-    facts, reports = etl.etl_rerun_after_failure(spark, batch, root, "2024-01-03")
-    assert reports[0].stopped_after == "dimensions" and reports[0].commodities_added == 1
-    assert reports[1].commodities_added == 0 and reports[1].facts_inserted == 2
-    assert reports[2].facts_inserted == 0
-    assert facts.count() == 2
+    clean, report = etl.clean_and_snapshot(spark, batch, f"{root}/processed", "2024-01-03")
+    etl.load_dimensions(spark, clean, root, report)  # and here the first run stops
+    assert report.commodities_added == 1
+    _, second = etl.etl_daily_run(spark, batch, root, "2024-01-03")
+    assert second.commodities_added == 0 and second.facts_inserted == 2
+    assert etl.etl_daily_run(spark, batch, root, "2024-01-03")[1].facts_inserted == 0
+    assert read_table(spark, root, "price_facts").count() == 2
     assert read_table(spark, root, "commodity_dim").count() == 2
 
 
@@ -158,3 +160,38 @@ def test_daily_run_into_a_new_star(spark):
     assert (row.price_id, row.commodity_id, row.region_id) == (1, 1, 1)
     etl.create_star_schema(spark, root)
     assert read_table(spark, root, "price_facts").count() == 1
+
+
+def test_processed_and_quarantined_rows_read_as_tables_of_their_own(spark):
+    root = new_star(spark)
+    batch = raw_batch(spark, [("f1", 2, "2024-01-02", "soja", "ZS=F", "10", "5", "feed", "2024-01-03"),
+                              ("f1", 3, "2024-01-02", "soja", "ZS=F", "11", "5", "feed", "2024-01-03"),
+                              ("f1", 4, "never", "soja", "ZS=F", "12", "5", "feed", "2024-01-03")])
+    etl.etl_daily_run(spark, batch, root, "2024-01-03")
+    assert spark.read.parquet(f"{root}/processed").count() == 1
+    rejected = spark.read.parquet(f"{root}/processed-quarantine").collect()
+    assert {(r.line_no, r.reason) for r in rejected} == {(3, "duplicate"), (4, "missing_date")}
+
+
+def test_volume_is_rounded_once(spark):
+    row = warehouse.conform_fact(spark.createDataFrame([(1.0, 1.00496)], "price double, volume double")).first()
+    assert row.volume == Decimal("1.00")
+
+
+def test_landed_files_load_into_a_new_warehouse_once(spark):
+    landing, root = tempfile.mkdtemp(prefix="run-", dir="/tmp"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    extra = [f"note{i}" for i in range(27)]
+    with open(f"{landing}/a.csv", "w") as out:
+        out.write(",".join(["price_date", *extra, "commodity", "raw_price", "volume"]) + "\n")
+        out.write(",".join(["2024-01-02", *["x"] * 27, "corn", "4.5", "7"]) + "\n")
+    with open(f"{landing}/b.csv", "w") as out:
+        out.write("commodity,raw_price,price_date\nwheat,6,2024-01-02\ncorn,9,2024-01-02\n")
+    _, report = etl.load_landed_files(spark, f"{landing}/*.csv", root, "2024-01-03")
+    assert report.facts_inserted == 2
+    rows = {r.commodity: (r.price, r.volume) for r in etl.stored_facts(spark, root).collect()}
+    assert rows == {"corn": (Decimal("4.50"), Decimal("7.00")), "wheat": (Decimal("6.00"), None)}
+    assert etl.load_landed_files(spark, f"{landing}/*.csv", root, "2024-01-03")[1].facts_inserted == 0
+    with open(f"{landing}/c.csv", "w") as out:
+        out.write("commodity,cost,price_date\nwheat,6,2024-01-02\n")
+    with pytest.raises(Exception, match="no column raw_price"):
+        etl.load_landed_files(spark, f"{landing}/*.csv", root, "2024-01-03")
