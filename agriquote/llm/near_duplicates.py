@@ -4,11 +4,13 @@ A document's set holds the hashes of its distinct word shingles. One hash
 order deals the set into bins and keeps each bin's smallest value; an empty
 bin borrows from the filled bin that ranks first in an order of its own
 (optimal densification), so short texts get sketches as good as long ones.
-Bands of bins are buckets. Each bucket proposes a star: one centre against
-the members outside the centre's component. Every proposal is checked on the
-full sets. A bucket then drops its centres and proposes stars around others until
-its members are in one component, so no link between bucket mates is lost and a large group
-of copies costs one pair per member.
+Bands of bins are buckets. Each bucket proposes a star: the member that meets
+most others over all its buckets against the rest. Proposals are checked on the
+full sets, so a large group of copies costs about one pair per member.
+
+Members that their centre does not link may still be linked among each other.
+Two sets can only be similar if they share one of their rarest shingles, so these
+members are compared with those texts alone, and no link between bucket mates is lost.
 """
 
 from __future__ import annotations
@@ -26,9 +28,6 @@ from agriquote.llm.components import merge_components
 from agriquote.llm.staging import stage
 from agriquote.llm.words import combine, ngram_hashes, slices, split_words
 
-# Stars per bucket and pass after the first, which settles most groups.
-CENTRES = 64
-
 
 @dataclass(frozen=True)
 class Sketching:
@@ -130,6 +129,46 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, how: Sketching, percent: i
         .mapInArrow(confirmed, "a long, b long")
 
 
+def rare_shingles(texts: DataFrame, how: Sketching, percent: int) -> DataFrame:
+    """The rarest shingles of each text, one of which any similar text must share.
+
+    Returns doc_id, size (of the set), shingle and rest: how many of the text's shared
+    shingles are at least as common. Shingles of one text only can't link it and have no rows.
+    """
+
+    def members(batches):
+        for batch in batches:
+            for part in slices(batch):
+                for doc_id, found in zip(part.column("doc_id").to_pylist(), shingle_sets(part.column("text"), how.shingle_words)):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(found), doc_id)), pa.array(np.full(len(found), len(found))),
+                         pa.array(found.view(np.int64))], ["doc_id", "size", "shingle"])
+
+    shingles = texts.select("doc_id", "text").mapInArrow(members, "doc_id long, size long, shingle long")
+    shared = shingles.groupBy("shingle").agg(F.count("*").alias("spread")).where("spread > 1")
+    ranked = shingles.join(shared, "shingle").groupBy("doc_id", "size") \
+        .agg(F.sort_array(F.collect_list(F.struct("spread", "shingle"))).alias("ranked")) \
+        .withColumn("spare", (F.size("ranked") - F.ceil(percent * F.col("size") / 100)).cast("int")) \
+        .where("spare >= 0")
+    return ranked.select("doc_id", "size", F.size("ranked").alias("shared"),
+                         F.posexplode(F.slice("ranked", 1, F.col("spare") + 1)).alias("place", "entry")) \
+        .select("doc_id", "size", "entry.shingle", (F.col("shared") - F.col("place")).alias("rest"))
+
+
+def pairs_by_rare_shingles(members: DataFrame, texts: DataFrame, how: Sketching, percent: int) -> DataFrame:
+    """Pairs (a, b) of different labels, one of them loose, that can be similar.
+
+    ``members`` holds doc_id, label and loose. No similar pair is missing: the first
+    shingle that two texts share, rarest first, leaves room for their whole overlap.
+    """
+    entries = stage(rare_shingles(texts.join(members, "doc_id", "left_semi"), how, percent)
+                    .join(members, "doc_id"), "rare-shingles")
+    loose = entries.where("loose").select("shingle", *(F.col(c).alias("loose_" + c) for c in ("doc_id", "size", "rest", "label")))
+    room = (100 + percent) * F.least("rest", "loose_rest") >= percent * (F.col("size") + F.col("loose_size"))
+    return entries.join(loose, "shingle").where((F.col("label") != F.col("loose_label")) & room) \
+        .select(F.least("doc_id", "loose_doc_id").alias("a"), F.greatest("doc_id", "loose_doc_id").alias("b")).distinct()
+
+
 def near_duplicates(documents: DataFrame, how: Sketching = Sketching(), percent: int = 80) -> DataFrame:
     """Group documents linked by a shingle similarity of ``percent`` or more.
 
@@ -145,33 +184,26 @@ def near_duplicates(documents: DataFrame, how: Sketching = Sketching(), percent:
                     .agg(F.min("doc_id").alias("class_id")), "classes")
     entries = sketches.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi") \
         .select("doc_id", F.explode("bands").alias("bucket"))
-    shared = entries.groupBy("bucket").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi")) \
-        .where("lo < hi").select("bucket")
+    shared = entries.groupBy("bucket").agg(F.count("*").alias("mates")).where("mates > 1")
     buckets = stage(entries.join(shared, "bucket"), "buckets")
     texts = stage(documents.select("doc_id", "text")
                   .join(buckets.select("doc_id").distinct(), "doc_id", "left_semi"), "candidates")
+
+    met = buckets.groupBy("doc_id").agg(F.sum("mates").alias("met"))
+    centres = buckets.join(met, "doc_id").groupBy("bucket").agg(F.max(F.struct("met", "doc_id")).alias("centre")) \
+        .select("bucket", F.col("centre.doc_id").alias("centre"))
+    members = stage(buckets.join(centres, "bucket").where("doc_id != centre").select("bucket", "doc_id", "centre"), "stars")
+    stars = members.select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct()
     labels = texts.select("doc_id", F.col("doc_id").alias("label"))
-    centres, turn = 1, 0
-    while True:
-        members = buckets.join(labels, "doc_id")
-        # The component with most members in a bucket needs no centre: the others meet it.
-        proposals = members.groupBy("bucket", "label").agg(F.count("*").alias("n")) \
-            .groupBy("bucket").agg(F.max(F.struct("n", "label")).alias("main"), F.sum("n").alias("n")) \
-            .where("n > main.n") \
-            .select("bucket", F.col("main.label").alias("main"), (centres / (F.col("n") - F.col("main.n"))).alias("share"))
-        chance = F.pmod(F.xxhash64("doc_id", F.lit(turn)), F.lit(1 << 20)) / (1 << 20)
-        members = stage(members.join(proposals, "bucket").select(
-            "bucket", "doc_id", "label", ((F.col("label") != F.col("main")) & (chance < F.col("share"))).alias("centre")),
-            "open-buckets")
-        if members.isEmpty():
-            break
-        stars = members.where("centre").select("bucket", F.col("doc_id").alias("hub"), F.col("label").alias("hub_label"))
-        pairs = members.join(stars, "bucket").where("label != hub_label").select(
-            F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct()
-        links = stage(similar_pairs(pairs, texts, how, percent), "links")
-        labels = merge_components(labels, links)
-        buckets = members.where("not centre").select("bucket", "doc_id")
-        centres, turn = min(4 * centres, CENTRES), turn + 1
+    labels = merge_components(labels, stage(similar_pairs(stars, texts, how, percent), "links"))
+
+    members = members.join(labels, "doc_id") \
+        .join(labels.select(F.col("doc_id").alias("centre"), F.col("label").alias("centre_label")), "centre")
+    split = members.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    unsettled = stage(members.join(split, "bucket", "left_semi").groupBy("doc_id", "label")
+                      .agg(F.max(F.col("label") != F.col("centre_label")).alias("loose")), "unsettled")
+    others = pairs_by_rare_shingles(unsettled, texts, how, percent)
+    labels = merge_components(labels, stage(similar_pairs(others, texts, how, percent), "links"))
     return sketches.join(classes, "set_key", "left") \
         .join(labels.select(F.col("doc_id").alias("class_id"), "label"), "class_id", "left") \
         .select("doc_id", "n_shingles", F.coalesce("label", "class_id", "doc_id").alias("component_id")) \
