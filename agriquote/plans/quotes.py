@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agriquote.functions.partitioning import spread_small_input
 from agriquote.operators import cleaning, warehouse
 from agriquote.operators.panel import distinct_members
 from agriquote.plans import etl
@@ -14,11 +13,9 @@ from agriquote.tables import read_table
 
 
 def raw_of(spark: SparkSession, root: str, row_ids: bool = False) -> DataFrame:
-    """The landed raw lines of a folder, spread over the cores if they
-    arrive in too few splits (parsing is the costly part of every job
-    here); with ``row_ids`` a scan-time row id is attached first."""
+    """The landed raw lines of a folder, with a scan-time row id if ``row_ids``."""
     raw = read_table(spark, root, "raw_quotes")
-    return spread_small_input(etl.capture_row_ids(raw) if row_ids else raw)
+    return etl.capture_row_ids(raw) if row_ids else raw
 
 
 def run_normalize_names(spark: SparkSession, root: str) -> DataFrame:
