@@ -69,7 +69,43 @@ def test_alerts_match_a_sequential_scan(spark):
     land(lines(spark, rows), landing, "all")
     q = alerts.start_alerts(ingest.quote_stream(spark, landing, 1), table, ckpt)
     q.awaitTermination()
-    got = sorted(r.line_no for r in spark.read.parquet(table).collect())
+    got = sorted(r.line_no for r in alerts.alert_view(spark, table).collect())
     assert got == brute_alerts([(r[0], r[1], float(r[5])) for r in rows])
     alerts.start_alerts(ingest.quote_stream(spark, landing, 1), table, ckpt).awaitTermination()
-    assert spark.read.parquet(table).count() == len(got)
+    assert alerts.alert_view(spark, table).count() == len(got)
+
+
+def test_alert_statistics_carry_over_batches(spark):
+    """The same quotes in one batch or in four raise the same alerts."""
+    prices = [10.1, 10.1, 10.1, 10.1, 10.2, 10, 10.3, 9.9, 40, 10, 10.1, -3]
+    rows = [(f"f{i:02d}", 2, f"2024-{1 + i // 4:02d}-{i + 1:02d}", "soja", "T", str(p), "1", "s", "2024-05-01")
+            for i, p in enumerate(prices)]
+    # A later snapshot that repeats a day adds nothing; a lone commodity never alerts.
+    rows += [("g", 2, "2024-01-01", "soja", "T", "99", "1", "s", "2024-05-02"),
+             ("g", 3, "2024-01-01", "milho", "T", "5", "1", "s", "2024-05-02")]
+    found = []
+    for per_file in (True, False):
+        landing, table, ckpt = scratch() + "/in", scratch(), scratch()
+        for part in [rows[:3], rows[3:8], rows[8:12], rows[12:]] if per_file else [rows]:
+            land(lines(spark, part), landing, "part")
+        alerts.start_alerts(ingest.quote_stream(spark, landing, 1), table, ckpt).awaitTermination()
+        found.append(sorted((r.price_date.isoformat(), r.price, r.n_before, round(r.mean_before, 9), round(r.sd_before, 9))
+                            for r in alerts.alert_view(spark, table).collect()))
+    assert found[0] == found[1]
+    # 10.3 lies above 10.1 + 3 * 0.063, the limit that the six prices before it give.
+    assert [r[1] for r in found[0]] == [10.2, 10.3, 40.0]
+
+
+def test_a_batch_without_valid_quotes_adds_nothing(spark):
+    landing, table, ckpt = scratch() + "/in", scratch(), scratch()
+    land(lines(spark, [("s", 2, "bad", "soja", "T", "1", "1", "f", "2024-01-02")]), landing, "bad")
+    ingest.start_ingest(spark, landing, table, ckpt).awaitTermination()
+    assert ingest.processed_view(spark, table).count() == 0 and ingest.monthly_view(spark, table).count() == 0
+
+
+def test_a_batch_reads_only_its_own_months(spark):
+    landing, table, ckpt = scratch() + "/in", scratch(), scratch()
+    land(lines(spark, ROWS_EARLY), landing, "early")
+    ingest.start_ingest(spark, landing, table, ckpt).awaitTermination()
+    january = ingest.stored_quotes(spark, table).where(F.col("month") == "2024-01-01")
+    assert "PartitionFilters: [isnotnull(month" in january._jdf.queryExecution().executedPlan().toString()
