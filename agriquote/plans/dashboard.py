@@ -1,17 +1,18 @@
 """The dashboard's figures for one selection, as one long table.
 
-Every figure the dashboard shows is recomputed from the selection and
-returned as rows of ``(figure, commodity, label, value)``: headline KPIs,
-latest and base prices with the basket change, the last moving average,
-volume and price rankings, box-plot figures, a 40-bin histogram and the
-anomaly count. The figures share one selection; Spark evaluates them as
-independent branches of a single union. The selection is checkpointed
-once (to the session's checkpoint folder) so the branches read it instead of
-re-deriving it from the facts.
+Each row is one value of a figure: ``(figure, commodity, price_date,
+price_id, measure, value)``, with nulls where a key does not apply. The
+figures are the headline KPIs, the basket change, the latest prices, the price
+lines with their moving average, volume and price rankings, box-plot figures,
+a 40-bin histogram and the anomalies with their limits. The selection is
+checkpointed once (to the session's checkpoint folder), so the figures read it
+instead of deriving it from the facts again.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,48 +20,34 @@ from agriquote.operators import distribution, outliers, panel, selection
 from agriquote.plans.common import panel_of
 
 DASHBOARD_BINS = 40
+KEYS = {"commodity": "string", "price_date": "date", "price_id": "bigint"}
 
 
-def _rows(df: DataFrame, figure: str, commodity: F.Column | None, label: F.Column, value: F.Column) -> DataFrame:
-    return df.select(F.lit(figure).alias("figure"),
-                     (commodity if commodity is not None else F.lit(None).cast("string")).alias("commodity"),
-                     label.cast("string").alias("label"), value.cast("double").alias("value"))
+def _figure(name: str, df: DataFrame, measures: list[str], prefix: str = "''") -> DataFrame:
+    """One row per row of ``df`` and measure; ``prefix`` is an SQL expression
+    put before the measure's name."""
+    keys = [F.col(k) if k in df.columns else F.lit(None).cast(t).alias(k) for k, t in KEYS.items()]
+    pairs = ", ".join(f"concat({prefix}, '{m}'), cast(`{m}` as double)" for m in measures)
+    return df.select(F.lit(name).alias("figure"), *keys,
+                     F.expr(f"stack({len(measures)}, {pairs}) as (measure, value)"))
 
 
 def dashboard_figures(sel: DataFrame, groups_bound: int = outliers.NO_BOUND, n: int = 30) -> DataFrame:
     """All figures of the dashboard for the selection ``sel`` (panel rows)."""
-    kpis = selection.selection_kpis(sel)
-    parts = [
-        _rows(kpis, "kpi", None, F.lit("rows"), F.col("rows")),
-        _rows(kpis, "kpi", None, F.lit("commodities"), F.col("commodities")),
-        _rows(kpis, "kpi", None, F.lit("avg_price"), F.col("avg_price")),
-    ]
-    basket = selection.basket_change(sel, n)
-    for c in ("current_price", "base_price", "change_pct"):
-        parts.append(_rows(basket, "basket_change", None, F.lit(c), F.col(c)))
-    latest = selection.latest_price(sel)
-    parts.append(_rows(latest, "latest_price", F.col("commodity"), F.col("price_date"), F.col("price")))
-    base = selection.nth_latest_price(sel, n)
-    parts.append(_rows(base, "nth_latest_price", F.col("commodity"), F.col("price_date"), F.col("price")))
-    ma = selection.moving_average(sel, n).where(F.col("ma").isNotNull())
-    last_ma = ma.groupBy("commodity").agg(F.max(F.struct("price_date", "price_id", "ma")).alias("m"))
-    parts.append(_rows(last_ma, "moving_average_last", F.col("commodity"), F.col("m.price_date"), F.col("m.ma")))
-    top = selection.top_volume(sel, 5)
-    parts.append(_rows(top, "top_volume", F.col("commodity"), F.lit("total_volume"), F.col("total_volume")))
-    ranking = selection.average_price_ranking(sel)
-    parts.append(_rows(ranking, "average_price_ranking", F.col("commodity"), F.col("position"), F.col("avg_price")))
-    box = outliers.box_summary(sel, 1.5, groups_bound)
-    for c in ("q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers"):
-        parts.append(_rows(box, "box", F.col("commodity"), F.lit(c), F.col(c)))
-    hist = distribution.price_histogram(sel, DASHBOARD_BINS, groups_bound)
-    parts.append(_rows(hist, "histogram", F.col("commodity"), F.col("bin"), F.col("count")))
-    anomalies = (outliers.selection_anomalies(sel, 3.0, groups_bound)
-                 .groupBy("commodity").agg(F.count(F.lit(1)).alias("n")))
-    parts.append(_rows(anomalies, "anomalies", F.col("commodity"), F.lit("count"), F.col("n")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, [
+        _figure("kpi", selection.selection_kpis(sel), ["rows", "commodities", "avg_price"]),
+        _figure("basket_change", selection.basket_change(sel, n), ["current_price", "base_price", "change_pct"]),
+        _figure("latest_price", selection.latest_price(sel), ["price"]),
+        _figure("price_line", selection.moving_average(sel, n), ["price", "ma"]),
+        _figure("top_volume", selection.top_volume(sel, 5), ["total_volume"]),
+        _figure("average_price_ranking", selection.average_price_ranking(sel), ["position", "avg_price"]),
+        _figure("box", outliers.box_summary(sel, 1.5, groups_bound),
+                ["q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers"]),
+        _figure("histogram", distribution.price_histogram(sel, DASHBOARD_BINS, groups_bound),
+                ["bin_start", "count", "mean_price"], "'bin ' || bin || ' '"),
+        _figure("anomaly", outliers.selection_anomalies(sel, 3.0, groups_bound),
+                ["price", "mean_price", "upper_limit", "lower_limit"]),
+    ])
 
 
 def run_dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
