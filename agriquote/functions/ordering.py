@@ -18,7 +18,7 @@ large share of the rows is numbered by many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ID_BUCKET_ROWS = 1 << 16
@@ -73,3 +73,22 @@ def _join_null_safe(df: DataFrame, offsets: DataFrame, keys: list[str]) -> DataF
                              *[c for c in offsets.columns if c not in keys])
     cond = [df[k].eqNullSafe(renamed[f"_k_{k}"]) for k in keys]
     return df.join(renamed, cond, "inner").drop(*[f"_k_{k}" for k in keys])
+
+
+def ranked(df: DataFrame, order: list[str | Column], name: str) -> DataFrame:
+    """Add ``name``: the 1-based position of each row in ``order``, which must
+    tell all rows apart.
+
+    Rows are range-partitioned by the order and numbered inside their
+    partition, above the rows of all partitions before it. The partition of
+    each row is fixed by a checkpoint, so that counts and numbers agree.
+    """
+    placed = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    # One row per partition from here to the join.
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+                     .select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")))
+    within = Window.partitionBy("_part").orderBy(*order)
+    return (placed.join(F.broadcast(offsets), "_part")
+                  .withColumn(name, F.col("_before") + F.row_number().over(within))
+                  .select(*df.columns, name))

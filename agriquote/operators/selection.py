@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from agriquote.functions.ordering import id_bucket, positions
+from agriquote.functions.ordering import id_bucket, positions, ranked
 from agriquote.functions.rounding import cents, mean_from_cents
 
 # Rows per block of the trailing-window computation. Each block also gets
@@ -114,8 +114,8 @@ def average_price_ranking(selection: DataFrame) -> DataFrame:
     means = (selection.groupBy("commodity")
                       .agg(F.try_divide(F.sum(cents(F.col("price"))).cast("double"),
                                         F.count("price") * F.lit(100.0)).alias("avg_price")))
-    rank = Window.orderBy(F.col("avg_price").asc_nulls_last(), "commodity")
-    return means.withColumn("position", F.row_number().over(rank).cast("int"))
+    return (ranked(means, [F.col("avg_price").asc_nulls_last(), "commodity"], "position")
+            .withColumn("position", F.col("position").cast("int")))
 
 
 def price_series(selection: DataFrame, limit: int | None = None) -> DataFrame:

@@ -11,8 +11,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from agriquote.functions.ordering import positions
+from agriquote.functions.ordering import positions, ranked
 from agriquote.operators import analytics, distribution, outliers, panel, selection, trends
+from agriquote.plans.common import panel_of
 
 PANEL = "price_id bigint, commodity string, ticker string, price_date date, price decimal(10,2), volume decimal(15,2)"
 D0 = dt.date(2024, 1, 1)
@@ -261,6 +262,35 @@ def test_forecast_beats_a_flat_guess_on_a_trend(spark):
     assert err < flat
 
 
+def test_forecast_holds_against_the_last_price_on_unseen_quotes(spark, sf001):
+    """On the sample panel: no worse than repeating the last price for most
+    series, and a band that holds about 95 % of the prices that followed."""
+    cut = dt.date(2024, 10, 15)
+    p = panel_of(spark, sf001)[0].where(F.col("price").isNotNull())
+    fc = analytics.price_forecast(p.where(F.col("price_date") < F.lit(cut))).toPandas()
+    quotes = (p.groupBy("commodity", "price_date").agg(F.min_by("price", "price_id").cast("double").alias("y"))
+               .toPandas().sort_values("price_date"))
+    last = quotes[quotes.price_date < cut].groupby("commodity").y.last()
+    m = fc.merge(quotes, left_on=["commodity", "forecast_date"], right_on=["commodity", "price_date"])
+    assert ((m.y >= m.lower) & (m.y <= m.upper)).mean() >= 0.9
+    m["ours"] = (m.y - m.forecast_price).abs()
+    m["flat"] = (m.y - m.commodity.map(last)).abs()
+    errors = m.groupby("commodity")[["ours", "flat"]].median()
+    assert (errors.ours <= errors.flat + 1e-9).mean() > 0.5
+
+
+def test_forecast_of_a_single_quote_repeats_it_without_a_band(spark):
+    rows = analytics.price_forecast(make_panel(spark, {"a": [7]}), horizon_days=10).collect()
+    assert rows and all((r.forecast_price, r.lower, r.upper, r.method) == (7.0, None, None, "last price") for r in rows)
+
+
+def test_ranked_numbers_all_rows_across_partitions(spark):
+    df = spark.range(5000).select((F.col("id") * 7919 % 5000).alias("v"), F.lit("x").alias("other"))
+    rows = ranked(df, [F.col("v").desc()], "pos").collect()
+    assert len(rows) == 5000 and all(r.pos == 5000 - r.v for r in rows)
+    assert ranked(df.where("v < 0"), ["v"], "pos").count() == 0
+
+
 def test_period_change_and_volatility(spark):
     p = make_panel(spark, {"a": [10, 12, 15], "b": [0, 5], "c": [20, 10]})
     out = {r.commodity: (r.change_pct, r.position) for r in analytics.period_change_ranking(p).collect()}
