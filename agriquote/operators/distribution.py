@@ -123,44 +123,72 @@ def approx_active_series(panel: DataFrame, rsd: float = 0.01) -> DataFrame:
                  .agg(F.approx_count_distinct("commodity", rsd).alias("active")))
 
 
+def _squared_share(apart: F.Column, weight: F.Column) -> F.Column:
+    """``apart * apart / weight`` as a struct that sorts exactly as the fraction does.
+
+    Written out by long division, as the square has no room in a decimal: whole
+    part (in two pieces) and two steps of 18 decimal places. Two such fractions
+    that differ do so within these places, up to six billion prices in a series.
+    """
+    exact, step, digits = "decimal(38,0)", F.lit(10 ** 12), F.lit(10 ** 18)
+
+    def over(a: F.Column, b: F.Column) -> F.Column:
+        return F.call_function("div", a, b).cast(exact)
+
+    whole, rest = over(apart, weight), (apart % weight).cast(exact)
+    square = (rest * rest).cast(exact)
+    # apart^2 / weight = whole * (whole * weight + 2 * rest) + rest^2 / weight
+    factor = (whole * weight + rest * 2).cast(exact)
+    low = (whole * (factor % step) + over(square, weight)).cast(exact)
+    left = (square % weight).cast(exact)
+    shifted = (left * digits).cast(exact)
+    again = ((shifted % weight).cast(exact) * digits).cast(exact)
+    return F.struct((whole * over(factor, step) + over(low, step)).cast(exact), (low % step).cast(exact),
+                    over(shifted, weight), over(again, weight))
+
+
 def price_regimes(panel: DataFrame) -> DataFrame:
     """Best split of each commodity's prices into a low and a high regime.
 
     For every candidate threshold t (a distinct price), low = prices <= t and
     high = the rest; minimising the summed squared deviations is the same as
     maximising the squared distance of the two means, weighted by
-    ``n_low * n_high``. It is compared as an exact decimal, so the price level
-    doesn't matter and only true ties go to the smallest t. Running sums run over
-    distinct prices (a window bounded by the number of distinct prices, as
-    an exact quantile is).
+    ``n_low * n_high``. Thresholds within a billionth of the best are compared
+    exactly, so only true ties go to the smallest t, at any price level. Running
+    sums run over distinct prices (a window bounded by the number of distinct
+    prices, as an exact quantile is).
     """
-    c = cents(F.col("price"))
-    values = (panel.where(F.col("price").isNotNull())
-                   .groupBy("commodity", "price")
-                   .agg(F.count(F.lit(1)).alias("cnt"), F.sum(c).alias("sc")))
-    run = Window.partitionBy("commodity").orderBy("price").rowsBetween(Window.unboundedPreceding, 0)
+    exact = "decimal(38,0)"
     whole = Window.partitionBy("commodity")
+    run = whole.orderBy("price").rowsBetween(Window.unboundedPreceding, 0)
     # Sums of differences to the lowest price, which stay small.
-    values = values.withColumn("base", F.min(cents(F.col("price"))).over(whole)) \
-        .withColumn("sc", F.col("sc") - F.col("base") * F.col("cnt"))
-    cand = (values.withColumn("n_low", F.sum("cnt").over(run))
-                  .withColumn("s_low", F.sum("sc").over(run))
-                  .withColumn("n_all", F.sum("cnt").over(whole))
-                  .withColumn("s_all", F.sum("sc").over(whole))
-                  .withColumn("k", F.count(F.lit(1)).over(whole))
-                  .withColumn("n_high", F.col("n_all") - F.col("n_low"))
-                  .withColumn("s_high", F.col("s_all") - F.col("s_low"))
-                  .where((F.col("n_high") > 0) | (F.col("k") == 1)))
-    wide = lambda c: F.col(c).cast("decimal(19,0)")
-    apart = (wide("s_low") * F.col("n_high") - wide("s_high") * F.col("n_low")).cast("decimal(19,0)")
-    score = F.when(F.col("n_high") > 0, apart * apart / (F.col("n_low") * F.col("n_high"))).otherwise(0)
-    best = cand.withColumn("score", score).withColumn("_max", F.max("score").over(whole)).where("score = _max")
-    pick = best.groupBy("commodity").agg(F.min(F.struct("price", "n_low", "s_low", "n_high", "s_high", "base")).alias("b"))
+    above_base = (cents(F.col("price")) - F.col("base")).cast(exact) * F.col("cnt")
+    cand = (panel.where(F.col("price").isNotNull())
+                 .groupBy("commodity", "price").agg(F.count(F.lit(1)).cast(exact).alias("cnt"))
+                 .withColumn("base", F.min(cents(F.col("price"))).over(whole))
+                 .withColumn("sc", above_base.cast(exact))
+                 .withColumn("n_low", F.sum("cnt").over(run).cast(exact))
+                 .withColumn("s_low", F.sum("sc").over(run).cast(exact))
+                 .withColumn("n_high", (F.sum("cnt").over(whole) - F.col("n_low")).cast(exact))
+                 .withColumn("s_high", (F.sum("sc").over(whole) - F.col("s_low")).cast(exact))
+                 .withColumn("only", F.min("price").over(whole) == F.max("price").over(whole))
+                 .where((F.col("n_high") > 0) | F.col("only")))
+    apart = (F.col("s_high") * F.col("n_low") - F.col("s_low") * F.col("n_high")).cast(exact)
+    weight = F.greatest(F.col("n_low") * F.col("n_high"), F.lit(1)).cast(exact)
+    rough = F.pow(F.col("apart").cast("double"), 2.0) / F.col("weight").cast("double")
+    close = (cand.withColumn("apart", apart).withColumn("weight", weight).withColumn("rough", rough)
+                 .withColumn("top", F.max("rough").over(whole)).where(F.col("rough") >= F.col("top") * (1 - 1e-9)))
+    best = F.max_by(F.struct("price", "n_low", "s_low", "n_high", "s_high", "base"),
+                    F.struct(_squared_share(F.col("apart"), F.col("weight")), -F.col("price")))
+    pick = close.groupBy("commodity").agg(best.alias("b"))
+
+    def mean(s: str, n: str) -> F.Column:
+        return mean_from_cents(F.col(s) + F.col("b.base") * F.col(n), F.col(n))
+
     return pick.select(
         "commodity",
         F.col("b.price").alias("threshold"),
-        mean_from_cents(F.col("b.s_low") + F.col("b.base") * F.col("b.n_low"), F.col("b.n_low")).alias("low_mean"),
-        F.when(F.col("b.n_high") > 0, mean_from_cents(F.col("b.s_high") + F.col("b.base") * F.col("b.n_high"),
-                                                       F.col("b.n_high"))).alias("high_mean"),
+        mean("b.s_low", "b.n_low").alias("low_mean"),
+        F.when(F.col("b.n_high") > 0, mean("b.s_high", "b.n_high")).alias("high_mean"),
         F.col("b.n_low").cast("bigint").alias("low_count"),
         F.col("b.n_high").cast("bigint").alias("high_count"))

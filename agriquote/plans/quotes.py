@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agriquote.operators import cleaning, warehouse
+from agriquote.operators import cleaning, comparison, versions, warehouse
 from agriquote.operators.panel import distinct_members
 from agriquote.plans import etl
 from agriquote.session import new_work_dir
@@ -114,14 +114,10 @@ def run_late_quote_backfill(spark: SparkSession, root: str) -> DataFrame:
                            read_table(spark, root, "price_facts"))
 
 
-def run_commodity_dim_preview(spark: SparkSession, root: str) -> DataFrame:
-    """The commodity dimension as the next load would leave it (no write)."""
-    clean = cleaning.clean_prices(raw_of(spark, root))
-    dim = read_table(spark, root, "commodity_dim")
-    return dim.unionByName(warehouse.new_commodities(clean, dim))
+def run_price_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every quote, from all snapshots."""
+    return versions.price_versions(versions.collected_prices(cleaning.parse_quotes(raw_of(spark, root))))
 
 
-def run_region_dim_preview(spark: SparkSession, root: str) -> DataFrame:
-    clean = cleaning.clean_prices(raw_of(spark, root))
-    dim = read_table(spark, root, "region_dim")
-    return dim.unionByName(warehouse.new_regions(clean, dim))
+def run_source_disagreement(spark: SparkSession, root: str) -> DataFrame:
+    return comparison.source_disagreement(cleaning.parse_quotes(raw_of(spark, root)))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agriquote.functions.joins import row_bound
-from agriquote.operators import analytics, distribution, outliers, selection, trends, warehouse
+from agriquote.operators import (analytics, comparison, distribution, gaps, hedging, outliers, selection, trends,
+                                 warehouse)
 from agriquote.operators import panel as P
 from agriquote.plans.common import AS_OF, panel_of
 from agriquote.tables import read_table
@@ -185,3 +186,22 @@ def run_integrity_violations(spark: SparkSession, root: str) -> DataFrame:
     return warehouse.integrity_violations(read_table(spark, root, "price_facts"),
                                           read_table(spark, root, "commodity_dim"),
                                           read_table(spark, root, "region_dim"))
+
+
+def run_hedge_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Periods of favourable selling prices, each day judged by the year before it."""
+    return hedging.hedge_windows(hedging.daily_prices(panel_of(spark, root)[0]))
+
+
+def run_quote_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return gaps.quote_gaps(panel_of(spark, root)[0])
+
+
+def run_vendor_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return comparison.vendor_reconciliation(*(read_table(spark, root, name) for name in (
+        "vendor_bars", "instruments", "price_facts", "commodity_dim", "region_dim")))
+
+
+def run_regional_basis(spark: SparkSession, root: str) -> DataFrame:
+    return comparison.regional_basis(*(read_table(spark, root, name) for name in (
+        "price_facts", "commodity_dim", "region_dim")))

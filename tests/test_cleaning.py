@@ -1,4 +1,4 @@
-"""Cleaning: the five classic scenarios plus the parsing edge cases."""
+"""Cleaning: whole rows from landed lines, and the parsing edge cases."""
 
 from __future__ import annotations
 
@@ -16,41 +16,40 @@ def clean(spark, rows, schema=UNIT_SCHEMA):
     return cleaning.clean_prices(spark.createDataFrame(rows, schema)).collect()
 
 
-def test_names_of_three_spellings_become_one(spark):
-    out = clean(spark, [("SOJA", "ZS=F", "2024-01-15", 125.30, 1000, "feed"),
-                        ("Soja", "ZS=F", "2024-01-15", 125.30, 1000, "feed"),
-                        ("soja", "ZS=F", "2024-01-15", 125.30, 1000, "feed")])
-    assert [r.commodity for r in out] == ["soja"]
+LANDED = "file_path string, line_no bigint, price_date string, commodity string, raw_price string, volume string"
 
 
-def test_price_survives_and_flag_is_false(spark):
-    out = clean(spark, [("milho", "ZC=F", "2024-02-01", 431.50, 500, "feed")])
-    assert out[0].price == pytest.approx(431.50)
-    assert out[0].is_anomaly is False
+def test_spellings_on_different_days_form_one_series(spark):
+    names = ["Rough Rice", "ROUGH RICE", "  rough rice", "rough rice\t"]
+    out = clean(spark, [(n, "ZR", f"2023-08-{d:02d}", 15.0 + d, 40, "desk") for d, n in enumerate(names, 7)])
+    assert {(r.commodity, r.price_date.day, r.price) for r in out} == {("rough rice", d, 15.0 + d) for d in range(7, 11)}
 
 
-def test_row_without_price_is_dropped_and_columns_are_kept(spark):
-    df = cleaning.clean_prices(spark.createDataFrame(
-        [("soja", "ZS=F", "2024-01-15", None, 1, "feed"),
-         ("milho", "ZC=F", "2024-02-01", 431.50, 1, "feed")], UNIT_SCHEMA))
-    rows = df.collect()
-    assert [r.commodity for r in rows] == ["milho"]
-    assert df.columns == ["commodity", "ticker", "region", "price_date", "price", "volume",
-                          "is_anomaly", "source"]
-
-
-def test_one_spike_among_twenty_one_is_the_anomaly(spark):
-    rows = [("soja", "ZS=F", f"2024-01-{d:02d}", 100.0, 1, "feed") for d in range(1, 21)]
-    rows.append(("soja", "ZS=F", "2024-01-21", 99999.0, 1, "feed"))
-    out = clean(spark, rows)
-    flagged = [r for r in out if r.is_anomaly]
-    assert len(flagged) == 1 and flagged[0].price_date == dt.date(2024, 1, 21)
-
-
-def test_duplicate_keeps_the_first_row(spark):
-    out = clean(spark, [("soja", "ZS=F", "2024-01-15", 125.30, 1, "feed"),
-                        ("soja", "ZS=F", "2024-01-15", 126.00, 1, "feed")])
-    assert len(out) == 1 and out[0].price == pytest.approx(125.30)
+def test_landed_text_becomes_one_typed_row(spark):
+    row, = clean(spark, [("s1.csv", 2, "2023-08-07 17:30:00", "Oats", "3.456789e2", "18.0")], LANDED)
+    assert row.asDict() == {"commodity": "oats", "ticker": None, "region": "Chicago / CBOT",
+                            "price_date": dt.date(2023, 8, 7), "price": 345.6789, "volume": 18.0,
+                            "is_anomaly": False, "source": None}
+
+
+def test_only_a_missing_volume_is_forgiven(spark):
+    out = clean(spark, [("s1.csv", 2, "2023-08-07", "oats", "340", None), ("s1.csv", 3, None, "oats", "341", "5"),
+                        ("s1.csv", 4, "2023-08-09", "oats", None, "5"), ("s1.csv", 5, "2023-08-10", None, "343", "5")],
+                LANDED)
+    assert [(r.price, r.volume) for r in out] == [(340.0, None)]
+
+
+def test_a_crash_is_flagged_and_ordinary_swings_are_not(spark):
+    prices = [212.0 + 3 * (d % 4) for d in range(27)] + [88.0]
+    out = clean(spark, [("lumber", "LB", f"2023-02-{d:02d}", p, 7, "desk") for d, p in enumerate(prices, 1)])
+    assert [r.price_date.day for r in out if r.is_anomaly] == [28]
+
+
+def test_a_later_snapshot_never_replaces_an_earlier_line(spark):
+    day = "2023-08-07"
+    out = clean(spark, [("s2.csv", 2, day, "oats", "351", "9"), ("s1.csv", 12, day, "OATS", "349", "9"),
+                        ("s1.csv", 9, day, "oats", "350", "9"), ("s1.csv", 2, day, "oats", "-", "9")], LANDED)
+    assert [r.price for r in out] == [350.0]
 
 
 def test_white_space_of_all_kinds_is_stripped(spark):
