@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agriquote.llm import (contamination, line_runs, near_duplicates, quality_rules, repeated_passages, sharding,
-                           source_mix, toxicity, url_rules, word_pieces)
+from agriquote.llm import (contamination, hard_negatives, line_runs, near_duplicates, quality_rules, repeated_passages, sharding,
+                           source_mix, toxicity, url_rules, vector_codes, word_pieces)
 from agriquote.tables import read_table
 
 # Host, path beginning and verdict.
@@ -77,3 +77,15 @@ def run_url_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Verdict of the url rules on every page."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return url_rules.judge_urls(read_table(spark, folder, "pages"), rules)
+
+
+def run_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth vector; every seventh has its label moved on by one."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = read_table(spark, folder, "embeddings").withColumn("label", label)
+    return hard_negatives.hard_negatives(rows, rows.where("vec_id % 100 = 0"))
+
+
+def run_vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Codes of 16 parts for every vector."""
+    return vector_codes.compress_vectors(read_table(spark, folder, "embeddings"))
