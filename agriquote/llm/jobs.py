@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agriquote.llm import (contamination, hard_negatives, line_runs, near_duplicates, quality_rules, repeated_passages, sharding,
-                           source_mix, toxicity, url_rules, vector_codes, word_pieces)
+from agriquote.llm import (contamination, hard_negatives, line_runs, main_text, near_duplicates, quality_rules,
+                           repeated_passages, sharding, source_mix, toxicity, url_rules, vector_codes, word_pieces)
 from agriquote.tables import read_table
 
 # Host, path beginning and verdict.
@@ -89,3 +89,8 @@ def run_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
 def run_vector_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Codes of 16 parts for every vector."""
     return vector_codes.compress_vectors(read_table(spark, folder, "embeddings"))
+
+
+def run_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every page as plain text."""
+    return main_text.extract_main_text(read_table(spark, folder, "pages"))
