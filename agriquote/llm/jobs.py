@@ -23,8 +23,8 @@ def run_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document; a fifth of the labels, by doc_id, is held out from training."""
     documents, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 0
-    labelled = documents.join(labels.select("doc_id", F.col("toxic").alias("label")), "doc_id").where(~held_out)
-    scored = toxicity.score_toxicity(documents, toxicity.train_on(labelled))
+    model = toxicity.train_on(documents, labels.where(~held_out).select("doc_id", F.col("toxic").alias("label")))
+    scored = toxicity.score_toxicity(documents, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 BUCKETS = 1 << 18
 PREFIXES = (4, 5)
 TRAINING_ROWS = 6_000
+PAIR_BLOCK = 1_000
 KNOWN_WORDS = 200_000
 _EDGE_MARKS = ".,;:!?\"'()[]|*$%&#<>"
 
@@ -60,28 +61,61 @@ class FactorizationMachine:
         return float(1 / (1 + np.exp(-np.clip(self.raw(terms), -30, 30))))
 
 
-def evidence(rows: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """Per term, the log-likelihood ratio of its rows having a label share of their own."""
-    every = np.bincount(np.concatenate([*rows, np.empty(0, np.int64)]), minlength=BUCKETS)
-    toxic = np.bincount(np.concatenate([*(r for r, y in zip(rows, labels) if y), np.empty(0, np.int64)]), minlength=BUCKETS)
-    share = min(max(labels.mean() if len(labels) else 0.5, 1e-6), 1 - 1e-6)
-    out = np.zeros(BUCKETS)
+def likelihood_gain(toxic: np.ndarray, every: np.ndarray, share: float) -> np.ndarray:
+    """Twice the log-likelihood gained by a toxic share of its own for so many of ``every`` rows."""
+    out = np.zeros(np.shape(every))
     for count, expected in ((toxic, every * share), (every - toxic, every * (1 - share))):
         some = count > 0
         out[some] += 2 * count[some] * np.log(count[some] / expected[some])
     return out
 
 
+def telling_terms(rows: list[np.ndarray], labels: np.ndarray, least: float, pair_least: float, frequent: float) -> np.ndarray:
+    """Which term buckets tell anything about the label, alone or together with another.
+
+    A term counts if its own evidence reaches ``least``. Of the others, those in a
+    share ``frequent`` of the rows or more count if some pair of them reaches
+    ``pair_least``; pairs are many, so they need more.
+    """
+    share = min(max(labels.mean() if len(labels) else 0.5, 1e-6), 1 - 1e-6)
+    row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
+    terms = np.concatenate([*rows, np.empty(0, np.int64)])
+    every = np.bincount(terms, minlength=BUCKETS)
+    telling = likelihood_gain(np.bincount(terms, labels[row], BUCKETS), every, share) >= least
+    rest = np.flatnonzero(~telling & (every >= max(frequent * len(rows), pair_least / 20)))
+    found = np.zeros(len(rest), bool)
+
+    def presence(part: np.ndarray) -> np.ndarray:
+        """One row per text, one column per term of ``part``."""
+        at = np.minimum(np.searchsorted(part, terms), len(part) - 1)
+        here = part[at] == terms
+        out = np.zeros((len(rows), len(part)), np.float32)
+        out[row[here], at[here]] = 1
+        return out
+
+    blocks = [slice(i, i + PAIR_BLOCK) for i in range(0, len(rest), PAIR_BLOCK)]
+    for i, one in enumerate(blocks):
+        left = presence(rest[one]).T
+        for other in blocks[i:]:
+            right = presence(rest[other])
+            gain = likelihood_gain((left * labels.astype(np.float32)) @ right, left @ right, share) >= pair_least
+            found[one] |= gain.any(1)
+            found[other] |= gain.any(0)
+    telling[rest[found]] = True
+    return telling
+
+
 def fit_machine(rows: list[np.ndarray], labels: np.ndarray, factors: int = 4, epochs: int = 20,
-                rate: float = 0.1, decay: float = 1e-4, least: float = 20, seed: int = 1) -> FactorizationMachine:
+                rate: float = 0.1, decay: float = 1e-4, least: float = 20, pair_least: float = 60,
+                frequent: float = 0.02, seed: int = 1) -> FactorizationMachine:
     """Train by adaptive gradient steps on log loss.
 
-    Terms whose ``evidence`` is below ``least`` stay at zero, so the mass of
-    ordinary words adds no noise to long texts.
+    Only ``telling_terms`` take part, so the mass of ordinary words adds no noise to
+    long texts.
     """
     random = np.random.default_rng(seed)
-    seen = evidence(rows, labels) >= least
-    vectors = np.where(seen[:, None], random.normal(0, 0.01, (BUCKETS, factors)), 0)
+    seen = telling_terms(rows, labels, least, pair_least, frequent)
+    vectors = np.where(seen[:, None], random.normal(0, 0.1, (BUCKETS, factors)), 0)
     model = FactorizationMachine(0.0, np.zeros(BUCKETS), vectors)
     rows = [terms[seen[terms]] for terms in rows]
     w_sum, v_sum, b_sum = np.full(BUCKETS, 1e-2), np.full((BUCKETS, factors), 1e-2), 1e-2
@@ -97,25 +131,33 @@ def fit_machine(rows: list[np.ndarray], labels: np.ndarray, factors: int = 4, ep
             v = model.vectors[terms]
             grad = slope * (v.sum(0) - v) + decay * v
             v_sum[terms] += grad * grad
-            model.vectors[terms] -= rate / 4 * grad / np.sqrt(v_sum[terms])
+            model.vectors[terms] -= rate * grad / np.sqrt(v_sum[terms])
     return model
 
 
-def train_on(labelled: DataFrame, max_rows: int = TRAINING_ROWS, **parameters) -> FactorizationMachine:
-    """Fit on (text, label 0 or 1): at most ``max_rows`` rows, the same ones each time.
+def training_ids(labels: DataFrame, max_rows: int = TRAINING_ROWS) -> DataFrame:
+    """At most ``max_rows`` of the labelled rows (doc_id, label), chosen by a hash of doc_id.
+
+    The same ones each time, whatever the texts; rows without a label are left out.
+    """
+    return labels.where("label is not null").select("doc_id", F.col("label").cast("int").alias("label")) \
+        .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_rows)
+
+
+def train_on(documents: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS, **parameters) -> FactorizationMachine:
+    """Fit on the texts of ``documents`` that ``training_ids`` chooses from ``labels`` (doc_id, label 0 or 1).
 
-    Rows without a label are left out.
+    The chosen ids, bounded by ``max_rows``, go to the texts, which are not shuffled.
     """
     def terms(batches):
         known = _Terms()
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
-                [pa.array([text_terms(t.as_py(), known) for t in batch.column("text")], pa.list_(pa.int64())),
-                 batch.column("label")], ["terms", "label"])
+                [batch.column("doc_id"), pa.array([text_terms(t.as_py(), known) for t in batch.column("text")], pa.list_(pa.int64())),
+                 batch.column("label")], ["doc_id", "terms", "label"])
 
-    chosen = labelled.where("label is not null").select("text", F.col("label").cast("int").alias("label")) \
-        .withColumn("rank", F.xxhash64("text", "label")).orderBy("rank").limit(max_rows)
-    rows = chosen.select("text", "label").mapInArrow(terms, "terms array<long>, label int").collect()
+    chosen = documents.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(training_ids(labels, max_rows)), "doc_id")
+    rows = sorted(chosen.mapInArrow(terms, "doc_id long, terms array<long>, label int").collect())
     return fit_machine([np.array(r["terms"], np.int64) for r in rows], np.array([r["label"] for r in rows], float), **parameters)
 
 
