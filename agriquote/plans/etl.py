@@ -238,48 +238,32 @@ def audit(raw: DataFrame, commodity_dim: DataFrame, region_dim: DataFrame,
           facts: DataFrame, region: str = DEFAULT_REGION) -> DataFrame:
     """The daily load's counts as (metric, value) rows.
 
-    The lines are cleaned once; every count reads the staged result.
+    The lines are parsed once, into the first complete line per commodity and day
+    with the number of complete lines behind it. All counts but those of files,
+    lines and names come from there.
 
     ``facts_inserted`` counts what the load would append given the stored
     tables: the dimensions extended by their new members, then the
     anti-join.
     """
-    parsed = cleaning.parse_quotes(raw, region)
-    staging = new_work_dir(raw.sparkSession, "audited-quotes")
-    cleaning.clean_quotes(raw, region).write.parquet(staging)
-    clean = raw.sparkSession.read.parquet(staging)
-    raw_counts = parsed.agg(
-        F.count_distinct("file_path").alias("files"),
-        F.count(F.lit(1)).alias("raw_rows"),
-        F.count_distinct("commodity").alias("raw_commodities"),
-        F.count_if(cleaning.incomplete(parsed)).alias("dropped_incomplete"))
-    clean_counts = clean.agg(F.count(F.lit(1)).alias("clean_rows"),
-                             F.count_if("is_anomaly").alias("anomalies"))
-    cdim = commodity_dim.select(*commodity_dim.columns).unionByName(
-        warehouse.new_commodities(clean, commodity_dim))
+    spark, staging = raw.sparkSession, new_work_dir(raw.sparkSession, "audited-quotes")
+    firsts = cleaning.first_complete(cleaning.parse_quotes(raw, region), count_as="_complete")
+    cleaning.flag_anomalies(firsts).write.parquet(staging)
+    clean = spark.read.parquet(staging)
+    landed = cleaning.normalize_names(raw).agg(F.count_distinct("file_path").alias("files"), F.count(F.lit(1)).alias("rows"),
+                                               F.count_distinct("commodity").alias("names")).first()
+    kept = clean.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum("_complete"), F.lit(0)).alias("complete"),
+                     F.count_if("is_anomaly").alias("anomalies")).first()
+    cdim = commodity_dim.unionByName(warehouse.new_commodities(clean, commodity_dim))
     rdim = region_dim.unionByName(warehouse.new_regions(clean, region_dim))
-    inserted = warehouse.new_facts(warehouse.keyed_batch(clean, cdim, rdim), facts) \
-        .agg(F.count(F.lit(1)).alias("facts_inserted"))
-    valid = cleaning.drop_incomplete(parsed).agg(F.count(F.lit(1)).alias("valid"))
-
-    def metric(df: DataFrame, name: str, expr: F.Column | None = None) -> DataFrame:
-        return df.select(F.lit(name).alias("metric"), (expr if expr is not None else F.col(name))
-                         .cast("bigint").alias("value"))
-
-    rows = [metric(raw_counts, "files"), metric(raw_counts, "raw_rows"),
-            metric(raw_counts, "raw_commodities"), metric(raw_counts, "dropped_incomplete"),
-            metric(valid.unionByName(clean_counts.select(-F.col("clean_rows")).toDF("valid"))
-                   .agg(F.sum("valid").alias("d")), "duplicates_dropped", F.col("d")),
-            metric(clean_counts, "clean_rows"), metric(clean_counts, "anomalies"),
-            metric(clean_counts, "facts_attempted", F.col("clean_rows")),
-            metric(inserted, "facts_inserted"),
-            clean.groupBy("commodity").agg(F.count(F.lit(1)).alias("n"))
-                 .select(F.concat(F.lit("rows:"), F.col("commodity")).alias("metric"),
-                         F.col("n").cast("bigint").alias("value"))]
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+    counts = {
+        "files": landed["files"], "raw_rows": landed["rows"], "raw_commodities": landed["names"],
+        "dropped_incomplete": landed["rows"] - kept["complete"], "duplicates_dropped": kept["complete"] - kept["rows"],
+        "clean_rows": kept["rows"], "anomalies": kept["anomalies"], "facts_attempted": kept["rows"],
+        "facts_inserted": warehouse.new_facts(warehouse.keyed_batch(clean, cdim, rdim), facts).count()}
+    per_commodity = clean.groupBy("commodity").agg(F.count(F.lit(1)).alias("value"))
+    return spark.createDataFrame(list(counts.items()), "metric string, value long").unionByName(
+        per_commodity.select(F.concat(F.lit("rows:"), F.col("commodity")).alias("metric"), "value"))
 
 
 def late_quotes(clean: DataFrame, commodity_dim: DataFrame, region_dim: DataFrame,

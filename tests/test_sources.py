@@ -40,6 +40,15 @@ def test_scan_strips_the_bom_and_aligns_reordered_files(spark):
     assert rows[2].raw_price is None and rows[2].commodity == "multi\nline" and rows[2].volume is None
 
 
+def test_one_line_of_many_commas_widens_nothing(spark):
+    folder = scratch()
+    with open(f"{folder}/a.csv", "w", encoding="utf-8") as out:
+        out.write("price_date,commodity,raw_price\n2024-01-02,oats,5\n2024-01-03,rice,6" + "," * 100_000 + "\n")
+    lines = raw_csv.raw_csv_scan(spark, f"{folder}/*.csv")
+    assert [(r.line_no, r.commodity, r.raw_price) for r in lines.orderBy("line_no").collect()] == [(2, "oats", "5"), (3, "rice", "6")]
+    assert "_c3" not in lines._jdf.queryExecution().executedPlan().toString()
+
+
 def test_scan_fails_without_a_matching_file(spark):
     with pytest.raises(Exception):
         raw_csv.raw_csv_scan(spark, f"{scratch()}/nothing_*.csv").collect()
