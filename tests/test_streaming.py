@@ -109,3 +109,18 @@ def test_a_batch_reads_only_its_own_months(spark):
     ingest.start_ingest(spark, landing, table, ckpt).awaitTermination()
     january = ingest.stored_quotes(spark, table).where(F.col("month") == "2024-01-01")
     assert "PartitionFilters: [isnotnull(month" in january._jdf.queryExecution().executedPlan().toString()
+
+
+def test_overlapping_snapshots_are_stored_once(spark):
+    """Ten made-up snapshots, each with all days so far."""
+    landing, table, ckpt = scratch() + "/in", scratch(), scratch()
+    for last in range(1, 11):
+        land(lines(spark, [(f"s{last:02d}", day + 1, f"2024-03-{day:02d}", "oats", "T", str(100 * last + day), "1", "f", "2024-04-01")
+                           for day in range(1, last + 1)]), landing, "snapshot")
+        ingest.start_ingest(spark, landing, table, ckpt).awaitTermination()
+    assert ingest.stored_quotes(spark, table).count() == 10
+    assert {r.price for r in ingest.processed_view(spark, table).collect()} == {101.0 * day for day in range(1, 11)}
+    ingest.store_quotes(lines(spark, ROWS_EARLY), table, 10)
+    before = ingest.stored_quotes(spark, table).count()
+    ingest.store_quotes(lines(spark, ROWS_EARLY), table, 10)
+    assert ingest.stored_quotes(spark, table).count() == before == 12
