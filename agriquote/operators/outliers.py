@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from agriquote.functions.joins import broadcast_if
+from agriquote.functions.joins import broadcast_if, row_bound
 from agriquote.functions.rounding import cents, half_even, half_up_decimal
+from agriquote.schemas import DEFAULT_REGION
 
 NO_BOUND = 1 << 62
 
@@ -40,6 +41,26 @@ def attach_group_stats(panel: DataFrame, groups_bound: int = NO_BOUND) -> DataFr
                  .select("price_id", "commodity", "price_date", "price", "mean_price", "sd_price"))
 
 
+def _anomaly_type(price: Column, k: float) -> Column:
+    """What makes a price an anomaly, by the mean ``m`` and deviation ``s`` of its row; else null."""
+    m, spread = F.col("m").cast("double"), F.lit(k) * F.col("s")
+    return (F.when(price < 0, "negative_price")
+             .when(price.cast("double") > m + spread, "above_limit")
+             .when(price.cast("double") < m - spread, "below_limit"))
+
+
+def _anomalous_facts(facts: DataFrame, commodity_dim: DataFrame, k: float, groups_bound: int) -> DataFrame:
+    """The anomalous facts with their commodity, its ``m`` and ``s``, and ``anomaly_type``."""
+    dim = commodity_dim.select("commodity_id", "commodity")
+    known = facts.join(broadcast_if(dim, groups_bound), "commodity_id", "inner")
+    stats = (known.groupBy("commodity_id")
+                  .agg(_exact_mean(F.col("price")).alias("m"),
+                       F.stddev_samp(F.col("price").cast("double")).alias("s")))
+    return (known.join(broadcast_if(stats, groups_bound), "commodity_id", "inner")
+                 .withColumn("anomaly_type", _anomaly_type(F.col("price"), k))
+                 .where(F.col("anomaly_type").isNotNull()))
+
+
 def anomaly_report(facts: DataFrame, commodity_dim: DataFrame, k: float = 3.0,
                    groups_bound: int = NO_BOUND) -> DataFrame:
     """Stored facts that are negative or beyond k sample deviations of their
@@ -49,29 +70,41 @@ def anomaly_report(facts: DataFrame, commodity_dim: DataFrame, k: float = 3.0,
     unrounded limits; the reported mean and limits are rounded half away
     from zero. Negatives take precedence and appear even without limits.
     """
-    dim = commodity_dim.select("commodity_id", "commodity")
-    known = facts.join(broadcast_if(dim, groups_bound), "commodity_id", "inner")
-    stats = (known.groupBy("commodity_id")
-                  .agg(_exact_mean(F.col("price")).alias("m"),
-                       F.stddev_samp(F.col("price").cast("double")).alias("s")))
-    m = F.col("m").cast("double")
-    upper = m + F.lit(k) * F.col("s")
-    lower = m - F.lit(k) * F.col("s")
-    price = F.col("price").cast("double")
-    label = (F.when(F.col("price") < 0, "negative_price")
-              .when(price > upper, "above_limit")
-              .when(price < lower, "below_limit"))
-    return (known.join(broadcast_if(stats, groups_bound), "commodity_id", "inner")
-                 .withColumn("anomaly_type", label)
-                 .where(F.col("anomaly_type").isNotNull())
+    m, spread = F.col("m").cast("double"), F.lit(k) * F.col("s")
+    return (_anomalous_facts(facts, commodity_dim, k, groups_bound)
                  .select("price_id", "commodity", "price_date", "price",
                          half_up_decimal(F.col("m"), 2, 12).alias("mean_price"),
-                         half_up_decimal(upper, 2, 12).alias("upper_limit"),
-                         half_up_decimal(lower, 2, 12).alias("lower_limit"),
+                         half_up_decimal(m + spread, 2, 12).alias("upper_limit"),
+                         half_up_decimal(m - spread, 2, 12).alias("lower_limit"),
                          "anomaly_type")
                  .orderBy("commodity", "price_date", "price_id"))
 
 
+def recheck_anomalies(facts: DataFrame, commodity_dim: DataFrame, region_dim: DataFrame, parsed: DataFrame,
+                      region: str = DEFAULT_REGION, k: float = 3.0, groups_bound: int = NO_BOUND) -> DataFrame:
+    """Every anomaly of :func:`anomaly_report` held against all quotes landed for its day.
+
+    ``parsed`` holds parsed raw lines before deduplication; they tell about facts of
+    ``region`` only. ``landed_price`` is their median, the lower one of two. A fact
+    is confirmed if that price is the same kind of anomaly, refuted if not, and then
+    corrected to it, and unverified without such quotes. Lines delivered twice count
+    once.
+    """
+    home = region_dim.where(F.col("region") == region).select("region_id", F.lit(True).alias("_home"))
+    day = ["commodity", "price_date"]
+    odd = _anomalous_facts(facts, commodity_dim, k, groups_bound).join(broadcast_if(home, row_bound(home)), "region_id", "left")
+    landed = (parsed.select(*day, "price", "file_path", "line_no").join(odd.select(*day).distinct(), day, "left_semi")
+                    .where(F.col("price").isNotNull()).dropDuplicates(["file_path", "line_no"])
+                    .groupBy(*day).agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY price)").alias("_landed")))
+    found, refuted = F.col("landed_price"), F.col("verdict") == "refuted"
+    return (odd.join(landed, day, "left")
+               .withColumn("landed_price", F.when(F.col("_home"), F.round(F.col("_landed").cast("decimal(38,4)"), 2).cast("decimal(10,2)")))
+               .withColumn("verdict", F.when(found.isNull(), "unverified")
+                           .when(_anomaly_type(found, k).eqNullSafe(F.col("anomaly_type")), "confirmed").otherwise("refuted"))
+               .select("price_id", *day, "price", "anomaly_type", "landed_price", "verdict",
+                       F.when(refuted, found).otherwise(F.col("price")).alias("corrected_price")))
+
+
 def selection_anomalies(selection: DataFrame, k: float = 3.0,
                         groups_bound: int = NO_BOUND) -> DataFrame:
     """Rows beyond k deviations of the selection's own commodity mean.
