@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from agriquote.functions.joins import row_bound
-from agriquote.operators.panel import price_panel
+from agriquote.operators.panel import price_panel, select_panel
 from agriquote.tables import read_table
 
-# Parameters the stored sample of quotes is analysed with: the last stored
-# fact day stands in for "today" in the trailing-year reports.
+# What the trailing-year reports take as "today" unless told otherwise.
 AS_OF = "2024-11-29"
 
 
@@ -24,3 +27,17 @@ def panel_of(spark: SparkSession, root: str) -> tuple[DataFrame, int]:
     dim = read_table(spark, root, "commodity_dim")
     bound = row_bound(dim)
     return price_panel(facts, dim, bound), bound
+
+
+def selection_of(spark: SparkSession, root: str, commodities: Iterable[str] | DataFrame | None = None,
+                 start: str | dt.date | None = None, end: str | dt.date | None = None) -> tuple[DataFrame, int]:
+    """As ``panel_of``, for the chosen commodities and the days from ``start`` to
+    ``end``, both included. What isn't given sets no limit."""
+    panel, bound = panel_of(spark, root)
+    if commodities is not None:
+        panel = select_panel(panel, commodities)
+    if start is not None:
+        panel = panel.where(F.col("price_date") >= F.lit(start).cast("date"))
+    if end is not None:
+        panel = panel.where(F.col("price_date") <= F.lit(end).cast("date"))
+    return panel, bound

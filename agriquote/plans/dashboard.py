@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agriquote.operators import distribution, outliers, panel, selection
-from agriquote.plans.common import panel_of
+from agriquote.plans.common import selection_of
 
 DASHBOARD_BINS = 40
 KEYS = {"commodity": "string", "price_date": "date", "price_id": "bigint"}
@@ -50,8 +50,10 @@ def dashboard_figures(sel: DataFrame, groups_bound: int = outliers.NO_BOUND, n:
     ])
 
 
-def run_dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """The dashboard's default view: first four commodities, last 365 days."""
-    pan, bound = panel_of(spark, root)
-    chosen = panel.default_selection(pan, 4, 365).checkpoint(eager=True)
-    return dashboard_figures(chosen, bound)
+def run_dashboard_refresh(spark: SparkSession, root: str, **choice) -> DataFrame:
+    """The dashboard for a selection, given as for ``selection_of``; by default
+    the first four commodities over the last 365 days."""
+    chosen, bound = selection_of(spark, root, **choice)
+    if not choice:
+        chosen = panel.default_selection(chosen, 4, 365)
+    return dashboard_figures(chosen.checkpoint(eager=True), bound)

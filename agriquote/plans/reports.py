@@ -1,4 +1,9 @@
-"""Monthly trend and ranking reports over a warehouse folder."""
+"""Trend, ranking and dashboard reports over a warehouse folder.
+
+Reports about a trailing period take its last day as ``as_of``. Those about a
+selection take ``commodities``, ``start`` and ``end`` by name, as
+``selection_of`` does, and cover the whole panel without them.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +14,7 @@ from agriquote.functions.joins import row_bound
 from agriquote.operators import (analytics, comparison, distribution, gaps, hedging, outliers, selection, trends,
                                  warehouse)
 from agriquote.operators import panel as P
-from agriquote.plans.common import AS_OF, panel_of
+from agriquote.plans.common import AS_OF, panel_of, selection_of
 from agriquote.tables import read_table
 
 
@@ -29,8 +34,8 @@ def run_monthly_change(spark: SparkSession, root: str) -> DataFrame:
     return trends.monthly_change(panel_of(spark, root)[0])
 
 
-def run_top_traded_last_year(spark: SparkSession, root: str) -> DataFrame:
-    return trends.top_traded_last_year(panel_of(spark, root)[0], AS_OF, 5)
+def run_top_traded_last_year(spark: SparkSession, root: str, as_of: str = AS_OF, n: int = 5) -> DataFrame:
+    return trends.top_traded_last_year(panel_of(spark, root)[0], as_of, n)
 
 
 def run_price_seasonality(spark: SparkSession, root: str) -> DataFrame:
@@ -49,8 +54,8 @@ def run_monthly_volatility_ranking(spark: SparkSession, root: str) -> DataFrame:
     return trends.monthly_volatility_ranking(trends.monthly_change(panel_of(spark, root)[0]))
 
 
-def run_trailing_period(spark: SparkSession, root: str) -> DataFrame:
-    return P.trailing_period(panel_of(spark, root)[0], AS_OF, 1)
+def run_trailing_period(spark: SparkSession, root: str, as_of: str = AS_OF, years: int = 1) -> DataFrame:
+    return P.trailing_period(panel_of(spark, root)[0], as_of, years)
 
 
 def run_date_bounds(spark: SparkSession, root: str) -> DataFrame:
@@ -84,37 +89,37 @@ def run_anomaly_report(spark: SparkSession, root: str) -> DataFrame:
     return outliers.anomaly_report(facts, dim, 3.0, row_bound(dim))
 
 
-def run_selection_anomalies(spark: SparkSession, root: str) -> DataFrame:
-    panel, bound = panel_of(spark, root)
+def run_selection_anomalies(spark: SparkSession, root: str, **choice) -> DataFrame:
+    panel, bound = selection_of(spark, root, **choice)
     return outliers.selection_anomalies(panel, 3.0, bound)
 
 
-def run_iqr_outliers(spark: SparkSession, root: str) -> DataFrame:
-    panel, bound = panel_of(spark, root)
+def run_iqr_outliers(spark: SparkSession, root: str, **choice) -> DataFrame:
+    panel, bound = selection_of(spark, root, **choice)
     return outliers.iqr_outliers(panel, 1.5, bound)
 
 
-def run_outlier_counts(spark: SparkSession, root: str) -> DataFrame:
-    panel, bound = panel_of(spark, root)
+def run_outlier_counts(spark: SparkSession, root: str, **choice) -> DataFrame:
+    panel, bound = selection_of(spark, root, **choice)
     return outliers.outlier_counts(panel, 1.5, bound)
 
 
-def run_box_summary(spark: SparkSession, root: str) -> DataFrame:
-    panel, bound = panel_of(spark, root)
+def run_box_summary(spark: SparkSession, root: str, **choice) -> DataFrame:
+    panel, bound = selection_of(spark, root, **choice)
     return outliers.box_summary(panel, 1.5, bound)
 
 
-def run_describe_prices(spark: SparkSession, root: str) -> DataFrame:
-    return distribution.describe_prices(panel_of(spark, root)[0])
+def run_describe_prices(spark: SparkSession, root: str, **choice) -> DataFrame:
+    return distribution.describe_prices(selection_of(spark, root, **choice)[0])
 
 
-def run_price_histogram(spark: SparkSession, root: str) -> DataFrame:
-    panel, bound = panel_of(spark, root)
+def run_price_histogram(spark: SparkSession, root: str, **choice) -> DataFrame:
+    panel, bound = selection_of(spark, root, **choice)
     return distribution.price_histogram(panel, 30, bound)
 
 
-def run_minmax_normalize(spark: SparkSession, root: str) -> DataFrame:
-    panel, bound = panel_of(spark, root)
+def run_minmax_normalize(spark: SparkSession, root: str, **choice) -> DataFrame:
+    panel, bound = selection_of(spark, root, **choice)
     return distribution.minmax_normalize(panel, bound)
 
 
@@ -130,44 +135,44 @@ def run_price_regimes(spark: SparkSession, root: str) -> DataFrame:
     return distribution.price_regimes(panel_of(spark, root)[0])
 
 
-# --- selection figures (the selection is the whole panel) ------------------
+# --- selection figures -----------------------------------------------------
 
-def run_selection_kpis(spark: SparkSession, root: str) -> DataFrame:
-    return selection.selection_kpis(panel_of(spark, root)[0])
+def run_selection_kpis(spark: SparkSession, root: str, **choice) -> DataFrame:
+    return selection.selection_kpis(selection_of(spark, root, **choice)[0])
 
 
-def run_moving_average(spark: SparkSession, root: str) -> DataFrame:
-    return selection.moving_average(panel_of(spark, root)[0], 30)
+def run_moving_average(spark: SparkSession, root: str, **choice) -> DataFrame:
+    return selection.moving_average(selection_of(spark, root, **choice)[0], 30)
 
 
-def run_latest_price(spark: SparkSession, root: str) -> DataFrame:
-    return selection.latest_price(panel_of(spark, root)[0])
+def run_latest_price(spark: SparkSession, root: str, **choice) -> DataFrame:
+    return selection.latest_price(selection_of(spark, root, **choice)[0])
 
 
-def run_nth_latest_price(spark: SparkSession, root: str) -> DataFrame:
-    return selection.nth_latest_price(panel_of(spark, root)[0], 30)
+def run_nth_latest_price(spark: SparkSession, root: str, **choice) -> DataFrame:
+    return selection.nth_latest_price(selection_of(spark, root, **choice)[0], 30)
 
 
-def run_basket_change(spark: SparkSession, root: str) -> DataFrame:
-    return selection.basket_change(panel_of(spark, root)[0], 30)
+def run_basket_change(spark: SparkSession, root: str, **choice) -> DataFrame:
+    return selection.basket_change(selection_of(spark, root, **choice)[0], 30)
 
 
-def run_top_volume(spark: SparkSession, root: str) -> DataFrame:
-    return selection.top_volume(panel_of(spark, root)[0], 5)
+def run_top_volume(spark: SparkSession, root: str, **choice) -> DataFrame:
+    return selection.top_volume(selection_of(spark, root, **choice)[0], 5)
 
 
-def run_average_price_ranking(spark: SparkSession, root: str) -> DataFrame:
-    return selection.average_price_ranking(panel_of(spark, root)[0])
+def run_average_price_ranking(spark: SparkSession, root: str, **choice) -> DataFrame:
+    return selection.average_price_ranking(selection_of(spark, root, **choice)[0])
 
 
-def run_price_series(spark: SparkSession, root: str) -> DataFrame:
-    return selection.price_series(panel_of(spark, root)[0])
+def run_price_series(spark: SparkSession, root: str, **choice) -> DataFrame:
+    return selection.price_series(selection_of(spark, root, **choice)[0])
 
 
 # --- trends, co-movement, forecasts ----------------------------------------
 
-def run_price_trend_slope(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.price_trend_slope(panel_of(spark, root)[0], AS_OF)
+def run_price_trend_slope(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    return analytics.price_trend_slope(panel_of(spark, root)[0], as_of)
 
 
 def run_period_change_ranking(spark: SparkSession, root: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from agriquote.functions.ordering import positions, ranked
 from agriquote.operators import analytics, distribution, outliers, panel, selection, trends
+from agriquote.plans import dashboard, reports
 from agriquote.plans.common import panel_of
 
 PANEL = "price_id bigint, commodity string, ticker string, price_date date, price decimal(10,2), volume decimal(15,2)"
@@ -279,6 +280,28 @@ def test_forecast_holds_against_the_last_price_on_unseen_quotes(spark, sf001):
     assert (errors.ours <= errors.flat + 1e-9).mean() > 0.5
 
 
+def test_forecast_beats_the_last_price_more_often_than_it_loses(spark):
+    """Made-up walks at several cut-off dates; half of them with a few tenfold
+    prices, one of these right before a cut-off."""
+    rng = np.random.default_rng(5)
+    series = {}
+    for k in range(12):
+        y = 100 * np.exp(np.cumsum(rng.normal(0, 0.01, 420)))
+        if k % 2:
+            y[[299, *rng.choice(299, 5, replace=False)]] *= 10
+        series[f"s{k:02d}"] = [round(float(v), 2) for v in y]
+    p = make_panel(spark, series).persist()
+    won = lost = 0
+    for cut in (250, 300, 350, 390):
+        day = D0 + dt.timedelta(days=cut)
+        fc = analytics.price_forecast(p.where(F.col("price_date") < F.lit(day))).toPandas()
+        for name, rows in fc.groupby("commodity"):
+            actual = np.array([series[name][(d - D0).days] for d in rows.forecast_date])
+            ours, flat = np.abs(actual - rows.forecast_price).mean(), np.abs(actual - series[name][cut - 1]).mean()
+            won, lost = won + (ours < flat - 1e-9), lost + (ours > flat + 1e-9)
+    assert won > lost
+
+
 def test_forecast_of_a_single_quote_repeats_it_without_a_band(spark):
     rows = analytics.price_forecast(make_panel(spark, {"a": [7]}), horizon_days=10).collect()
     assert rows and all((r.forecast_price, r.lower, r.upper, r.method) == (7.0, None, None, "last price") for r in rows)
@@ -291,6 +314,18 @@ def test_ranked_numbers_all_rows_across_partitions(spark):
     assert ranked(df.where("v < 0"), ["v"], "pos").count() == 0
 
 
+def test_reports_for_another_date_and_selection(spark, sf001):
+    panel = panel_of(spark, sf001)[0]
+    early, late = (reports.run_trailing_period(spark, sf001, as_of=day).count() for day in ("2023-11-29", "2024-11-29"))
+    assert early == panel.where("price_date >= '2022-11-29'").count() > late
+    name = panel.agg(F.min("commodity")).first()[0]
+    chosen = {"commodities": [name], "start": "2024-02-01", "end": "2024-03-31"}
+    expected = panel.where((F.col("commodity") == name) & F.col("price_date").between("2024-02-01", "2024-03-31")).count()
+    assert reports.run_selection_kpis(spark, sf001, **chosen).first().rows == expected > 0
+    kpis = dashboard.run_dashboard_refresh(spark, sf001, **chosen).where("figure = 'kpi' and measure = 'rows'")
+    assert kpis.first().value == expected
+
+
 def test_period_change_and_volatility(spark):
     p = make_panel(spark, {"a": [10, 12, 15], "b": [0, 5], "c": [20, 10]})
     out = {r.commodity: (r.change_pct, r.position) for r in analytics.period_change_ranking(p).collect()}
