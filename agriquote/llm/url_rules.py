@@ -2,10 +2,11 @@
 
 A rule is a host and a path beginning, written together. The corpus's key
 universe holds everything a rule could match in any of its urls. The first
-filter holds the rules found there, the second the universe's other keys that
-pass the first by mistake, the third the rules that pass the second by mistake,
-and so on until no mistake is left. Within the universe the answer is exact, and
-it needs no join: the cascade takes a few bits per rule and goes to every task.
+filter holds the rules, the second the universe's other keys that pass the
+first by mistake, the third the rules that pass the second by mistake, and so on
+until no mistake is left. Within the universe the answer is exact. Only keys that
+pass the first filter are ever shuffled, about as many as there are rules; the
+cascade takes a few bytes per rule and goes to every task.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ from pyspark.sql import functions as F
 
 from agriquote.llm.staging import stage
 
-MAX_FILTER_BYTES = 256 << 20
+# Rules in one cascade, which bounds what a task holds to some megabytes.
+RULES_PER_PASS = 1_000_000
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -46,8 +48,6 @@ def build_filter(keys: DataFrame, count: int, error: float, seed: int) -> BloomF
     """Filter of the column ``key``; the bits of all tasks are merged per 64-bit word."""
     hashes = max(round(-math.log2(error)), 1)
     words = math.ceil(count * hashes / math.log(2) / 64) + 1
-    if words * 8 > MAX_FILTER_BYTES:
-        raise ValueError(f"{count} keys need a filter of {words * 8} bytes, more than a task may hold")
 
     def bits(batches):
         for batch in batches:
@@ -56,8 +56,8 @@ def build_filter(keys: DataFrame, count: int, error: float, seed: int) -> BloomF
                                              ["word", "bit"])
 
     out = np.zeros(words, np.int64)
-    for row in keys.mapInArrow(bits, "word long, bit long").groupBy("word").agg(F.bit_or("bit").alias("bits")).collect():
-        out[row["word"]] = row["bits"]
+    merged = keys.mapInArrow(bits, "word long, bit long").groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
+    out[merged["word"].to_numpy()] = merged["bits"].to_numpy()
     return BloomFilter(out, hashes, seed)
 
 
@@ -71,32 +71,48 @@ class Cascade(list):
         return len(self) % 2 == 1
 
 
-def build_cascade(universe: DataFrame) -> Cascade:
-    """Cascade that tells the keys with ``listed`` true from the others in ``universe`` (key, listed)."""
-    cascade, inside, outside = Cascade(), universe.where("listed").select("key"), universe.where("not listed").select("key")
-    n_inside, n_outside = inside.count(), outside.count()
-    error = min(max(n_inside / max(n_outside, 1), 1e-6), 0.5)
-    while n_inside:
-        bloom = build_filter(inside, n_inside, error, len(cascade))
-        cascade.append(bloom)
+def build_cascade(listed: DataFrame, universe: DataFrame, universe_size: int) -> Cascade:
+    """Cascade that tells the keys of ``listed`` from all others in ``universe``.
 
-        def passing(batches, bloom=bloom):
+    Both have the column ``key`` and may repeat keys. ``universe_size`` only sets
+    how strict the first filter is, so that about as many others pass it as are listed.
+    """
+    def passing(keys: DataFrame, bloom: BloomFilter) -> DataFrame:
+        def test(batches):
             for batch in batches:
                 yield batch.filter(pa.array([key in bloom for key in batch.column("key").to_pylist()], pa.bool_()))
-
-        mistakes = stage(outside.mapInArrow(passing, "key string"), "mistakes")
-        inside, outside, n_inside, error = mistakes, inside, mistakes.count(), 0.5
+        return keys.mapInArrow(test, "key string")
+
+    cascade, inside, outside = Cascade(), listed.select("key").distinct(), universe.select("key")
+    count = inside.count()
+    error = min(max(count / max(universe_size, 1), 1e-12), 0.5)
+    while count:
+        bloom = build_filter(inside, count, error, len(cascade))
+        mistakes = passing(outside, bloom)
+        if not cascade:
+            mistakes = mistakes.distinct().join(inside, "key", "left_anti")
+        cascade.append(bloom)
+        mistakes = stage(mistakes, "mistakes")
+        inside, outside, count, error = mistakes, inside, mistakes.count(), 0.5
     return cascade
 
 
-def rule_keys(host: str, path: str, lengths: list[int]) -> list[str]:
+def rule_keys(host: str, path: str, shapes: list[tuple[int, int]]) -> list[str]:
     """Everything a rule could say to match this url, longest first.
 
     A rule fits its host and all subdomains, and paths that begin with its own.
+    ``shapes`` holds the rules' numbers of host labels and lengths of path.
     """
-    labels = host.split(".") if host else []
-    keys = [(".".join(labels[i:]), path[:n]) for i in range(len(labels)) for n in lengths if n <= len(path)]
-    return [h + p for h, p in sorted(keys, key=lambda k: (-len(k[0]) - len(k[1]), -len(k[0])))]
+    if not host or not shapes:
+        return []
+    labels = host.rsplit(".", max(depth for depth, _ in shapes))
+    return sorted((".".join(labels[-depth:]) + path[:length] for depth, length in shapes
+                   if depth <= len(labels) and length <= len(path)), key=rank, reverse=True)
+
+
+def rank(rule: str | None) -> tuple[int, int]:
+    """Of two rules that fit a url the longer one counts, then the one with the longer host."""
+    return (0, 0) if rule is None else (len(rule), len(rule.partition("/")[0]))
 
 
 def url_parts(url) -> tuple:
@@ -105,38 +121,49 @@ def url_parts(url) -> tuple:
     return F.translate(part(1), _UPPER, _LOWER), part(2)
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
+def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow",
+               rules_per_pass: int = RULES_PER_PASS) -> DataFrame:
     """Host, path, longest matching rule and verdict of each page's url.
 
     ``rules`` has host, path and verdict (allow or block). A url that no rule fits
-    has a null rule and the verdict ``default``; so has a null url. Needs page_id
-    and url; other columns are ignored.
+    has a null rule and the verdict ``default``; so has a null url. A rule listed
+    with both verdicts blocks; one with a null, or a path that doesn't begin with
+    ``/``, fits nothing. More rules than ``rules_per_pass`` are judged in several
+    passes. Needs page_id and url; other columns are ignored.
     """
     host, path = url_parts(F.col("url"))
-    urls = pages.select("page_id", host.alias("host"), path.alias("path"))
-    rules = rules.select(F.concat("host", "path").alias("key"), F.length("path").alias("length"), "verdict")
-    lengths = [row[0] for row in rules.select("length").distinct().collect()]
+    judged = pages.select("page_id", host.alias("host"), path.alias("path"),
+                          F.lit(None).cast("string").alias("rule"), F.lit(default).alias("verdict"))
+    urls = judged.select("host", "path")
+    rules = rules.where("host != '' and (path = '' or startswith(path, '/')) and verdict is not null").select(
+        F.concat("host", "path").alias("key"), F.size(F.split("host", "[.]")).alias("depth"),
+        F.length("path").alias("length"), "verdict")
+    n_pages, passes = pages.count(), -(-rules.count() // rules_per_pass)
+
+    for number in range(passes):
+        part = rules.where(F.pmod(F.xxhash64("key"), F.lit(passes)) == number)
+        shapes = [tuple(row) for row in part.select("depth", "length").distinct().collect()]
+
+        def keys(batches, shapes=shapes):
+            for batch in batches:
+                found = {k for h, p in zip(batch.column("host").to_pylist(), batch.column("path").to_pylist())
+                         for k in rule_keys(h, p, shapes)}
+                yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string())], ["key"])
 
-    def keys(batches):
-        for batch in batches:
-            found = {k for h, p in zip(batch.column("host").to_pylist(), batch.column("path").to_pylist())
-                     for k in rule_keys(h, p, lengths)}
-            yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string())], ["key"])
-
-    universe = stage(urls.select("host", "path").mapInArrow(keys, "key string").distinct()
-                     .join(rules, "key", "left").select("key", F.col("verdict").isNotNull().alias("listed"),
-                                                        (F.col("verdict") == "block").alias("blocked")), "url-keys")
-    listed = build_cascade(universe.select("key", "listed"))
-    blocked = build_cascade(universe.where("listed").select("key", F.col("blocked").alias("listed")))
-    shared = pages.sparkSession.sparkContext.broadcast((list(listed), list(blocked)))
-
-    def judge(batches):
-        listed, blocked = map(Cascade, shared.value)
-        for batch in batches:
-            found = [next((k for k in rule_keys(h, p, lengths) if k in listed), None)
-                     for h, p in zip(batch.column("host").to_pylist(), batch.column("path").to_pylist())]
-            verdicts = [default if k is None else "block" if k in blocked else "allow" for k in found]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string()), pa.array(verdicts, pa.string())],
-                                             [*batch.schema.names, "rule", "verdict"])
+        listed = build_cascade(part, urls.mapInArrow(keys, "key string"), n_pages * len(shapes))
+        blocked = build_cascade(part.where("verdict = 'block'"), part, part.count())
+        shared = pages.sparkSession.sparkContext.broadcast((list(listed), list(blocked)))
 
-    return urls.mapInArrow(judge, "page_id long, host string, path string, rule string, verdict string")
+        def judge(batches, shapes=shapes, shared=shared):
+            listed, blocked = map(Cascade, shared.value)
+            for batch in batches:
+                rule, verdict = batch.column("rule").to_pylist(), batch.column("verdict").to_pylist()
+                for row, (h, p) in enumerate(zip(batch.column("host").to_pylist(), batch.column("path").to_pylist())):
+                    key = next((k for k in rule_keys(h, p, shapes) if k in listed), None)
+                    if key is not None and rank(key) > rank(rule[row]):
+                        rule[row], verdict[row] = key, "block" if key in blocked else "allow"
+                yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(rule, pa.string()), pa.array(verdict, pa.string())],
+                                                 batch.schema.names)
+
+        judged = judged.mapInArrow(judge, judged.schema)
+    return judged
