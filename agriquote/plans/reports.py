@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agriquote.functions.joins import row_bound
-from agriquote.operators import (analytics, comparison, distribution, gaps, hedging, outliers, selection, trends,
-                                 warehouse)
+from agriquote.operators import (analytics, comparison, distribution, gaps, hedging, outliers, price_floor, selection,
+                                 trends, warehouse)
 from agriquote.operators import panel as P
 from agriquote.plans.common import AS_OF, panel_of, selection_of
 from agriquote.tables import read_table
@@ -198,6 +198,11 @@ def run_hedge_windows(spark: SparkSession, root: str) -> DataFrame:
     return hedging.hedge_windows(hedging.daily_prices(panel_of(spark, root)[0]))
 
 
+def run_monthly_price_floor(spark: SparkSession, root: str) -> DataFrame:
+    """How low each month's mean price was to be expected, and whether it fell lower."""
+    return price_floor.monthly_price_floor(hedging.daily_prices(panel_of(spark, root)[0]))
+
+
 def run_quote_gaps(spark: SparkSession, root: str) -> DataFrame:
     return gaps.quote_gaps(panel_of(spark, root)[0])
 
