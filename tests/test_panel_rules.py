@@ -244,6 +244,14 @@ def test_correlation_matches_pandas(spark):
     assert len(got) == 3
 
 
+def test_correlation_shuffles_series_not_pairs(spark):
+    prices = {name: [float(10 + (i * k) % 7) for i in range(40)] for k, name in enumerate("abcd", 2)}
+    pairs = analytics.commodity_correlation(make_panel(spark, prices), series_per_group=2)
+    plan = pairs._jdf.queryExecution().sparkPlan().toString() + pairs._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapGroupsInArrow" in plan and "Aggregate" not in plan
+    assert pairs.count() == 6
+
+
 def test_trend_slope_of_a_straight_line(spark):
     p = make_panel(spark, {"a": [10 + 0.5 * i for i in range(50)], "b": [3.0]})
     out = {r.commodity: r for r in analytics.price_trend_slope(p, "2024-01-10").collect()}
