@@ -258,6 +258,13 @@ def test_trend_slope_of_a_straight_line(spark):
     assert out["a"].slope == pytest.approx(0.5) and "b" not in out
 
 
+def test_forecast_judges_methods_without_multiplying_the_history(spark):
+    p = make_panel(spark, {"a": [50 + i % 5 for i in range(60)]})
+    plan = analytics.price_forecast(p)._jdf.queryExecution().optimizedPlan().toString()
+    # The only rows made from others are the days ahead of each series' last one.
+    assert plan.count("Generate ") == 1 and "Join" not in plan
+
+
 def test_forecast_beats_a_flat_guess_on_a_trend(spark):
     prices = [50 + 0.3 * i + (1 if i % 2 else -1) for i in range(200)]
     p = make_panel(spark, {"a": prices})
