@@ -195,3 +195,11 @@ def test_landed_files_load_into_a_new_warehouse_once(spark):
         out.write("commodity,cost,price_date\nwheat,6,2024-01-02\n")
     with pytest.raises(Exception, match="no column raw_price"):
         etl.load_landed_files(spark, f"{landing}/*.csv", root, "2024-01-03")
+
+
+def test_cleaned_quotes_are_stored_for_the_steps_of_a_load(spark):
+    raw = raw_batch(spark, [("f1", 2, "2024-01-02", "soja", "ZS=F", "10", "5", "feed", "2024-01-03"),
+                            ("f1", 3, "2024-01-02", " Soja", "ZS=F", "11", "5", "feed", "2024-01-03")])
+    clean = etl.stored_clean_prices(spark, raw)
+    assert [(r.commodity, r.price) for r in clean.collect()] == [("soja", 10.0)]
+    assert clean.inputFiles() and all("cleaned-quotes" in f for f in clean.inputFiles())
