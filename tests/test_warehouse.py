@@ -203,3 +203,13 @@ def test_cleaned_quotes_are_stored_for_the_steps_of_a_load(spark):
     clean = etl.stored_clean_prices(spark, raw)
     assert [(r.commodity, r.price) for r in clean.collect()] == [("soja", 10.0)]
     assert clean.inputFiles() and all("cleaned-quotes" in f for f in clean.inputFiles())
+
+
+def test_landed_files_are_parsed_once_a_load(spark, monkeypatch):
+    landing, root = tempfile.mkdtemp(prefix="run-", dir="/tmp"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with open(f"{landing}/a.csv", "w") as out:
+        out.write("commodity,raw_price,price_date\nwheat,6,2024-01-02\n")
+    read = []
+    monkeypatch.setattr(etl, "etl_daily_run", lambda spark, raw, *_: read.extend(raw.inputFiles()))
+    etl.load_landed_files(spark, f"{landing}/*.csv", root, "2024-01-03")
+    assert read and all(f.endswith(".parquet") for f in read)
