@@ -124,3 +124,8 @@ def test_overlapping_snapshots_are_stored_once(spark):
     before = ingest.stored_quotes(spark, table).count()
     ingest.store_quotes(lines(spark, ROWS_EARLY), table, 10)
     assert ingest.stored_quotes(spark, table).count() == before == 12
+
+
+def test_a_batch_parses_each_value_once(spark):
+    plan = ingest.first_valid(lines(spark, ROWS_EARLY))._jdf.queryExecution().optimizedPlan().toString()
+    assert "RLIKE" in plan and not [step for step in plan.splitlines() if "Filter" in step and "RLIKE" in step]
