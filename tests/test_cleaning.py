@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from agriquote.schemas import RAW_LINES
 from agriquote.operators import cleaning
 
 UNIT_SCHEMA = "commodity string, ticker string, price_date string, raw_price double, volume bigint, source string"
@@ -157,3 +158,8 @@ def test_flag_is_never_null(spark):
     df = cleaning.clean_prices(spark.createDataFrame(
         [("a", "T", "2024-01-15", 1.0, 1, "f"), ("b", "T", "2024-01-15", 2.0, 1, "f")], UNIT_SCHEMA))
     assert df.where(F.col("is_anomaly").isNull()).count() == 0
+
+
+def test_lines_are_spread_evenly_before_they_are_sorted(spark):
+    raw = spark.createDataFrame([("f", 2, "2024-01-02", "soja", "T", "1", "1", "s", "2024-01-03")], RAW_LINES)
+    assert "RebalancePartitions" in cleaning.clean_prices(raw)._jdf.queryExecution().optimizedPlan().toString()
