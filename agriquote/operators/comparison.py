@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from agriquote.functions.joins import broadcast_if, row_bound
+from agriquote.functions.partitions import in_even_parts
 from agriquote.functions.rounding import half_even
-from agriquote.operators.cleaning import LANDING_ORDER
+from agriquote.operators.cleaning import LANDING_ORDER, incomplete
 from agriquote.operators.hedging import daily_prices
 from agriquote.operators.warehouse import fact_number
 from agriquote.schemas import DEFAULT_REGION
@@ -94,10 +95,13 @@ def source_disagreement(parsed: DataFrame, feeds: tuple[str, str] = FEED_SPELLIN
     """
     day = ["commodity", "price_date"]
     line = F.struct(*LANDING_ORDER)
-    first = {side: F.min(F.when(F.col("source") == feed, line)).alias(side) for side, feed in zip("ab", feeds)}
-    prices = (parsed.where(F.col("source").isin(*feeds))
+    # Incomplete lines are left out inside the aggregate: a filter would parse every value a second time.
+    first = {side: F.min(F.when((F.col("source") == feed) & ~incomplete(parsed), line)).alias(side)
+             for side, feed in zip("ab", feeds)}
+    lines = parsed.where(F.col("source").isin(*feeds)).select(*day, "ticker", "price", "source", *LANDING_ORDER)
+    prices = (in_even_parts(lines, *day)
                     .groupBy(*day, "ticker", "price").agg(*first.values())
-                    .where(F.col("price").isNotNull() & F.col("price_date").isNotNull() & F.col("commodity").isNotNull())
+                    .where(F.col("a").isNotNull() | F.col("b").isNotNull())
                     # All windows below refine the day, so one shuffle serves them.
                     .repartition(*day))
     a, b = F.col("a").isNotNull(), F.col("b").isNotNull()

@@ -7,6 +7,7 @@ import random
 from decimal import Decimal
 
 from agriquote.operators import cleaning, comparison, gaps
+from agriquote.schemas import RAW_LINES
 
 START = dt.date(2024, 7, 1)
 HOME = "Chicago / CBOT"
@@ -98,3 +99,10 @@ def test_feeds_differ_by_their_sets_of_prices(spark):
     expected = [(day(0), 5.0, 6.0, 1, 0, True), (day(1), 5.0, 5.0, 0, 1, False), (day(4), 5.0, 8.0, 2, 1, True)]
     assert disagreement(spark, QUOTES) == expected
     assert disagreement(spark, QUOTES * 3) == expected
+
+
+def test_feed_lines_are_spread_evenly_and_parsed_once(spark):
+    raw = spark.createDataFrame([("f", 2, "2024-01-02", "soja", "T", "1", "1", "s", "2024-01-03")], RAW_LINES)
+    plan = comparison.source_disagreement(cleaning.parse_quotes(raw))._jdf.queryExecution().optimizedPlan().toString()
+    assert "RebalancePartitions" in plan
+    assert not [step for step in plan.splitlines() if "Filter" in step and "RLIKE" in step]
