@@ -163,3 +163,11 @@ def test_flag_is_never_null(spark):
 def test_lines_are_spread_evenly_before_they_are_sorted(spark):
     raw = spark.createDataFrame([("f", 2, "2024-01-02", "soja", "T", "1", "1", "s", "2024-01-03")], RAW_LINES)
     assert "RebalancePartitions" in cleaning.clean_prices(raw)._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_counted_lines_are_spread_evenly_before_they_are_sorted(spark):
+    from agriquote.plans.etl import counted_firsts
+    raw = spark.createDataFrame([("f", n, "2024-01-02", "soja", "T", "1", "1", "s", "2024-01-03") for n in (2, 3)], RAW_LINES)
+    firsts = counted_firsts(cleaning.parse_quotes(raw))
+    assert "RebalancePartitions" in firsts._jdf.queryExecution().optimizedPlan().toString()
+    assert [(r.line_no, r._complete) for r in firsts.collect()] == [(2, 2)]
