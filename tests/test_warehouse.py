@@ -213,3 +213,13 @@ def test_landed_files_are_parsed_once_a_load(spark, monkeypatch):
     monkeypatch.setattr(etl, "etl_daily_run", lambda spark, raw, *_: read.extend(raw.inputFiles()))
     etl.load_landed_files(spark, f"{landing}/*.csv", root, "2024-01-03")
     assert read and all(f.endswith(".parquet") for f in read)
+
+
+def test_daily_run_parses_the_lines_once(spark, monkeypatch):
+    root, parse, parsed = new_star(spark), etl.cleaning.parse_quotes, []
+    monkeypatch.setattr(etl.cleaning, "parse_quotes", lambda *args: parsed.append(1) or parse(*args))
+    batch = raw_batch(spark, [("f1", 2, "2024-01-02", "soja", "ZS=F", "10", "5", "feed", "2024-01-03"),
+                              ("f1", 3, "2024-01-02 ", " Soja", "ZS=F", "11", "5", "feed", "2024-01-03")])
+    etl.etl_daily_run(spark, batch, root, "2024-01-03")
+    rejected = spark.read.parquet(f"{root}/processed-quarantine").select("price_date", "commodity", "raw_price", "reason")
+    assert len(parsed) == 1 and [tuple(r) for r in rejected.collect()] == [("2024-01-02 ", " Soja", "11", "duplicate")]
