@@ -129,3 +129,22 @@ def test_overlapping_snapshots_are_stored_once(spark):
 def test_a_batch_parses_each_value_once(spark):
     plan = ingest.first_valid(lines(spark, ROWS_EARLY))._jdf.queryExecution().optimizedPlan().toString()
     assert "RLIKE" in plan and not [step for step in plan.splitlines() if "Filter" in step and "RLIKE" in step]
+
+
+def test_a_batch_reads_the_stored_quotes_once(spark, monkeypatch):
+    """The first batch has none to read; the second needs them for its new rows and its monthly means alike."""
+    landing, table, ckpt, reads = scratch() + "/in", scratch(), scratch(), []
+    stored_quotes = ingest.stored_quotes
+    monkeypatch.setattr(ingest, "stored_quotes", lambda *args: reads.append(args) or stored_quotes(*args))
+    for rows in (ROWS_LATE, ROWS_EARLY):
+        land(lines(spark, rows), landing, "part")
+        ingest.start_ingest(spark, landing, table, ckpt).awaitTermination()
+    assert len(reads) == 1
+    assert {(r.month.isoformat(), r.avg_price, r.n) for r in ingest.monthly_view(spark, table).collect()} == {
+        ("2024-01-01", 11.0, 2), ("2024-02-01", 20.0, 1)}
+
+
+def test_a_price_text_is_parsed_before_it_is_rounded(spark):
+    """Rounding names the price three times; the text must not be parsed as often."""
+    plan = cleaning.coerce_numbers(lines(spark, ROWS_EARLY)).select("price")._jdf.queryExecution().optimizedPlan().toString()
+    assert 1 <= plan.count("RLIKE") <= 3
