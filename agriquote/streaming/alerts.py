@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from agriquote.streaming.ingest import months_of, store_quotes, stored_quotes
+from agriquote.streaming.ingest import store_quotes
 
 ALERTS = ("commodity string, price_date date, price double, file_path string, line_no bigint, "
           "mean_before double, sd_before double, n_before bigint, batch bigint")
@@ -71,12 +71,8 @@ def extend_totals(totals: DataFrame, quotes: DataFrame) -> DataFrame:
         F.least("low0", "low1").alias("low"), F.greatest("high0", "high1").alias("high"))
 
 
-def _write_batch(spark: SparkSession, table: str, batch: DataFrame, batch_id: int, k: float) -> None:
-    store_quotes(batch, table, batch_id)
-    stored = stored_quotes(spark, table)
-    arrived = stored.where(F.col("batch") == batch_id)
-    seen = stored.where((F.col("batch") < batch_id) & F.col("month").isin(months_of(arrived)))
-    fresh = arrived.join(seen.select("commodity", "price_date").distinct(), ["commodity", "price_date"], "left_anti")
+def _write_alerts(spark: SparkSession, table: str, first: DataFrame, batch_id: int, k: float) -> None:
+    fresh = first.where(F.col("since") == batch_id)
     totals = (spark.read.schema(TOTALS).parquet(f"{table}/totals/batch={batch_id - 1}") if batch_id
               else spark.createDataFrame([], TOTALS))
     band = F.lit(k) * F.col("sd_before")
@@ -97,7 +93,8 @@ def start_alerts(stream: DataFrame, table: str, checkpoint: str, k: float = 3.0,
     :func:`agriquote.streaming.ingest.quote_stream`) in ``table``, with
     progress in ``checkpoint``; read them with :func:`alert_view`."""
     spark = stream.sparkSession
-    writer = (stream.writeStream.foreachBatch(lambda df, bid: _write_batch(spark, table, df, bid, k))
+    writer = (stream.writeStream.foreachBatch(
+        lambda df, bid: store_quotes(df, table, bid, lambda first: _write_alerts(spark, table, first, bid, k)))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()

@@ -148,3 +148,12 @@ def test_a_price_text_is_parsed_before_it_is_rounded(spark):
     """Rounding names the price three times; the text must not be parsed as often."""
     plan = cleaning.coerce_numbers(lines(spark, ROWS_EARLY)).select("price")._jdf.queryExecution().optimizedPlan().toString()
     assert 1 <= plan.count("RLIKE") <= 3
+
+
+def test_first_rows_tell_new_days_from_revised_ones(spark):
+    """An earlier line for a stored day replaces its quote, but only a day never stored before can raise an alert."""
+    table = scratch()
+    ingest.store_quotes(lines(spark, ROWS_LATE), table, 0)
+    first = ingest.first_valid(lines(spark, ROWS_EARLY), 1, ingest.stored_quotes(spark, table))
+    assert {(r.price_date.isoformat(), r.price, r.batch, r.since) for r in first.collect()} == {
+        ("2024-01-02", 10.0, 1, 0), ("2024-01-03", 12.0, 0, 0), ("2024-02-01", 20.0, 1, 1)}
