@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agriquote.functions.partitions import in_even_parts
+from agriquote.functions.partitions import in_even_parts_to_group
 from agriquote.operators import cleaning, comparison, versions, warehouse
 from agriquote.operators.panel import distinct_members
 from agriquote.plans import etl
@@ -44,7 +44,7 @@ def run_drop_incomplete(spark: SparkSession, root: str) -> DataFrame:
 def run_dedup_keep_first(spark: SparkSession, root: str) -> DataFrame:
     """First complete row per (commodity, day): the completeness test runs
     inside the keep-first aggregate, so every value is parsed once."""
-    parsed = in_even_parts(cleaning.parse_quotes(raw_of(spark, root)), "commodity", "price_date")
+    parsed = in_even_parts_to_group(cleaning.parse_quotes(raw_of(spark, root)), "commodity", "price_date")
     return (cleaning.first_complete(parsed)
             .select("commodity", "price_date", "file_path", "line_no", "ticker", "price",
                     "volume", "source"))

@@ -108,6 +108,28 @@ def test_keep_first_ignores_partitioning(spark):
         assert [(r.file_path, r.line_no, r.price) for r in out] == [("f1", 5, 10.0)]
 
 
+def test_large_partitions_are_split_before_the_first_row_is_kept(spark):
+    lines = spark.range(0, 40_000, numPartitions=4).selectExpr(
+        "concat('f', id % 4) file_path", "id line_no", "cast(date_add(date'2024-01-01', int(id % 300)) as string) price_date",
+        "concat('soja ', id % 10000 div 300) commodity", "cast(id as string) raw_price")
+    settings = {"spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        out = cleaning.clean_quotes(lines)
+        kept = {(r.commodity, r.price_date): r.line_no for r in out.collect()}
+        plan = out._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    first = {}
+    for r in sorted(lines.collect(), key=lambda r: (r.file_path, r.line_no)):
+        first.setdefault((r.commodity, dt.date.fromisoformat(r.price_date)), r.line_no)
+    assert kept == first
+    assert "skewed" in plan
+
+
 def test_single_negative_price_is_flagged(spark):
     out = clean(spark, [("soja", "ZS=F", "2024-01-15", -5.0, 1, "feed")])
     assert out[0].is_anomaly is True
